@@ -32,8 +32,45 @@ def station_label(name: Column | str, latitude: Column | str, longitude: Column
 
 
 def double_text(value: Column | str) -> Column:
-    """Shortest decimal text that reads back as the same double."""
-    return _col(value).cast("double").cast("string")
+    """Shortest decimal text that reads back as the same double.
+
+    Laid out as the JVM prints doubles: plain with at least one fractional
+    digit from 0.001 up to 10^7 (``1.0``, ``0.6666666666666666``), otherwise
+    one leading digit and an exponent (``6.6E-4``, ``1.0E7``).  The digits
+    are the fewest significant digits (1 to 17) whose decimal parses back to
+    the same double, found with column expressions only.
+    """
+    x = _col(value).cast("double")
+    candidates = F.array(*[F.format_string(f"%.{p}e", x) for p in range(17)])
+    shortest = F.filter(candidates, lambda c: c.cast("double") == x)[0]
+    text = F.transform(F.array(shortest), lambda s: _jvm_layout(s, x))[0]
+    special = F.isnan(x) | (F.abs(x) == float("inf")) | (x == 0)
+    return F.when(special, x.cast("string")).otherwise(text)
+
+
+def _or_zero(text: Column) -> Column:
+    return F.when(text == "", F.lit("0")).otherwise(text)
+
+
+def _jvm_layout(shortest: Column, x: Column) -> Column:
+    """Lay out ``d.ddde±XX`` digits the way the JVM prints a double."""
+    exponent = F.substring_index(shortest, "e", -1).cast("int")
+    mantissa = F.regexp_replace(F.substring_index(shortest, "e", 1), "^-", "")
+    digits = _or_zero(F.regexp_replace(F.regexp_replace(mantissa, "[.]", ""), "0+$", ""))
+    n = F.length(digits)
+    sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
+    scientific = F.concat(
+        sign, F.substring(digits, 1, 1), F.lit("."), _or_zero(F.substring(digits, F.lit(2), n)),
+        F.lit("E"), exponent.cast("string"),
+    )
+    padded = F.rpad(digits, F.greatest(exponent + 1, n), "0")
+    plain_large = F.concat(
+        sign, F.substring(padded, F.lit(1), exponent + 1), F.lit("."),
+        _or_zero(F.substring(padded, exponent + 2, n)),
+    )
+    plain_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    plain = F.when(exponent >= 0, plain_large).otherwise(plain_small)
+    return F.when((F.abs(x) >= 1e-3) & (F.abs(x) < 1e7), plain).otherwise(scientific)
 
 
 def rank_score(rank: Column | str) -> Column:

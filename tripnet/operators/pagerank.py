@@ -15,17 +15,20 @@ A vertex without in-routes therefore ranks ``reset_prob``, and one without
 out-routes passes nothing on, so ranks sum to less than the vertex count.
 ``normalize=True`` rescales the ranks to sum to the vertex count.
 
-Each round is one join of the current deltas (one row per vertex that sends)
-with the edge shares and one aggregation by destination.  The edge shares are
-hash-partitioned by source and checkpointed once, so a round shuffles only the
-delta side; adaptive execution broadcasts the deltas when its runtime size
-check allows.  Every round's deltas are checkpointed into the shared
-checkpoint folder, which keeps the plan of round ``t`` as small as round 1
-and lets a lost executor recompute one round instead of the whole history.
-The deltas are folded into the running ranks every ``fold_every`` rounds to
-bound the number of stored frames.  Nothing is collected to the driver but
-two numbers per round (how many deltas, the largest one), taken with an
-``Observation`` on the checkpoint's own job.
+Each round joins the vertices that send (delta above ``tol``) with the edge
+shares and sums what each destination receives.  That aggregation combines
+map-side, so a hub station sends one partial sum per task, and it is the
+round's only shuffle; adaptive execution broadcasts the smaller side of the
+join when its runtime size check allows.  The edge shares are
+hash-partitioned by source and checkpointed once.  Rounds run in blocks of
+``rounds_per_checkpoint``: each round's deltas are persisted so the next
+round reads them instead of recomputing the chain, and at the end of a block
+its deltas are checkpointed together into the shared checkpoint folder.
+That keeps every plan as small as one block and bounds what a lost executor
+can cost to one block.  The deltas are folded into running ranks every few
+blocks.  The driver sees two numbers per block (how many deltas the last
+round produced and the largest), taken with an ``Observation`` on the
+checkpoint's own job.
 """
 
 from __future__ import annotations
@@ -49,10 +52,27 @@ def edge_shares(routes: DataFrame) -> DataFrame:
     return edges.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share"))
 
 
-def _fold(ranks: DataFrame | None, deltas: list[DataFrame]) -> DataFrame:
-    frames = ([ranks] if ranks is not None else []) + deltas
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a frame, computing it once: persisted, written, unpersisted."""
+    kept = df.persist()
+    try:
+        return cut_lineage(kept)
+    finally:
+        kept.unpersist()
+
+
+def _next_delta(delta: DataFrame, shares: DataFrame, tol: float, damping: float) -> DataFrame:
+    senders = delta.where(F.col("delta") > F.lit(tol))
+    return (
+        senders.join(shares, senders["id"] == shares["src"])
+        .groupBy(F.col("dst").alias("id"))
+        .agg((F.lit(damping) * F.sum(F.col("delta") * F.col("share"))).alias("delta"))
+    )
+
+
+def _sum_deltas(frames: list[DataFrame]) -> DataFrame:
     union = reduce(DataFrame.unionByName, frames)
-    return cut_lineage(union.groupBy("id").agg(F.sum("delta").alias("delta")))
+    return _materialize(union.groupBy("id").agg(F.sum("delta").alias("delta")))
 
 
 def pagerank(
@@ -61,41 +81,46 @@ def pagerank(
     reset_prob: float = 0.15,
     normalize: bool = False,
     max_rounds: int = 10_000,
-    fold_every: int = 16,
+    rounds_per_checkpoint: int = 8,
+    fold_every: int = 4,
 ) -> DataFrame:
     """(station_id, rank) for every route endpoint."""
     shares = cut_lineage(edge_shares(routes).repartition("src"))
     vertices = shares.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
     delta = cut_lineage(vertices.select("id", F.lit(float(reset_prob)).alias("delta")))
     damping = 1.0 - reset_prob
+    last = rounds_per_checkpoint - 1
 
     ranks: DataFrame | None = None
     pending = [delta]
-    for _ in range(max_rounds):
-        senders = delta.where(F.col("delta") > F.lit(tol))
-        received = (
-            senders.join(shares, senders["id"] == shares["src"])
-            .groupBy(F.col("dst").alias("id"))
-            .agg((F.lit(damping) * F.sum(F.col("delta") * F.col("share"))).alias("delta"))
-        )
+    rounds = 0
+    while True:
+        if rounds >= max_rounds:
+            raise PageRankDidNotConverge(f"PageRank still sending after {rounds} rounds")
+        cached, current = [], delta
+        for _ in range(rounds_per_checkpoint):
+            current = _next_delta(current, shares, tol, damping).persist()
+            cached.append(current)
+        tagged = [frame.withColumn("round", F.lit(i)) for i, frame in enumerate(cached)]
         stats = Observation()
-        received = cut_lineage(
-            received.observe(stats, F.count(F.lit(1)).alias("n"), F.max("delta").alias("largest"))
+        block = reduce(DataFrame.unionByName, tagged).observe(
+            stats,
+            F.count(F.when(F.col("round") == last, 1)).alias("n"),
+            F.max(F.when(F.col("round") == last, F.col("delta"))).alias("largest"),
         )
+        block = cut_lineage(block)
+        for frame in cached:
+            frame.unpersist()
+        rounds += rounds_per_checkpoint
+        pending.append(block.drop("round"))
+        if len(pending) > fold_every:
+            ranks, pending = _sum_deltas(([ranks] if ranks is not None else []) + pending), []
         seen = stats.get
-        if seen["n"] == 0:
-            break
-        pending.append(received)
-        delta = received
-        if len(pending) >= fold_every:
-            ranks, pending = _fold(ranks, pending), []
-        if seen["largest"] is None or seen["largest"] <= tol:
+        if seen["n"] == 0 or seen["largest"] is None or seen["largest"] <= tol:
             break
-    else:
-        raise PageRankDidNotConverge(f"PageRank still sending after {max_rounds} rounds")
+        delta = block.where(F.col("round") == last).drop("round")
 
-    if pending:
-        ranks = _fold(ranks, pending)
+    ranks = _sum_deltas(([ranks] if ranks is not None else []) + pending)
     result = ranks.select(F.col("id").alias("station_id"), F.col("delta").alias("rank"))
     return normalize_ranks(result) if normalize else result
 

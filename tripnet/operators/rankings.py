@@ -60,8 +60,19 @@ def top_k(df: DataFrame, order: list[Column], k: int | None, name: str = "positi
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def top_records(metric: DataFrame, records: DataFrame, metric_column: str, k: int | None) -> DataFrame:
-    """Station records ranked by a per-station metric, best first."""
+def top_records(
+    metric: DataFrame, records: DataFrame, metric_column: str, k: int | None, decimals: int | None = None
+) -> DataFrame:
+    """Station records ranked by a per-station metric, best first.
+
+    With ``decimals``, metric values equal when rounded to that many places
+    count as tied, so sums whose last bits depend on the order of floating
+    point additions still rank the same way on every run.
+    """
     joined = with_station_records(metric, records)
-    ranked = top_k(joined, ranking_order(metric_column), k)
+    if decimals is None:
+        ranked = top_k(joined, ranking_order(metric_column), k)
+    else:
+        keyed = joined.withColumn("_key", F.round(metric_column, decimals))
+        ranked = top_k(keyed, ranking_order("_key"), k)
     return ranked.select("position", *RECORD_TIES, metric_column)

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripnet.checkpoints import cut_lineage, new_output_dir
 from tripnet.operators import fleet
 from tripnet.operators import graph as G
 from tripnet.operators import trips as T
 from tripnet.plans.station_graph import StationGraph
+from tripnet.sources.exports import write_kinds
 from tripnet.sources.tables import published_stations, trip_rows
 
 
@@ -157,3 +159,34 @@ def trips_per_bike(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def top_bikes(spark: SparkSession, table_dir: str, k: int | None = 30) -> DataFrame:
     return fleet.top_bikes(trip_rows(spark, table_dir), k)
+
+
+# Exports -----------------------------------------------------------------------
+
+
+def _export_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return out_dir if out_dir is not None else new_output_dir(spark, name)
+
+
+def export_degrees(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Full in- and out-degree rankings as ``name,lat,lon,degree`` lines.
+
+    Writes ``out_dir/in`` and ``out_dir/out`` (a new folder under the
+    checkpoint folder when ``out_dir`` is None) and returns the
+    ``(kind, position, line)`` rows that were written.
+    """
+    lines = _graph(spark, table_dir).cache_inputs().degree_export_lines()
+    lines = cut_lineage(lines)
+    write_kinds(lines, _export_dir(spark, out_dir, "degree-exports"))
+    return lines
+
+
+def export_cubed_ratios(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Full sink and source rankings as ``name,lat,lon,ratio^3`` lines.
+
+    Writes ``out_dir/sink`` and ``out_dir/source`` and returns the rows.
+    """
+    lines = _graph(spark, table_dir).cache_inputs().cubed_ratio_export_lines()
+    lines = cut_lineage(lines)
+    write_kinds(lines, _export_dir(spark, out_dir, "ratio-exports"))
+    return lines

@@ -34,6 +34,11 @@ from tripnet.operators.pagerank import normalize_ranks, pagerank
 from tripnet.operators.rankings import RECORD_TIES, ranking_order, top_k, top_records
 
 
+# Ranks equal to this many decimal places rank as tied: the last bits of a
+# rank depend on the order in which floating point deltas were added.
+RANK_DECIMALS = 12
+
+
 def _label() -> Column:
     return station_label("station_name", "latitude", "longitude")
 
@@ -129,7 +134,7 @@ class StationGraph:
         return top_records(ratios, self.records, "out_in_ratio", k)
 
     def top_pagerank(self, k: int | None = 10) -> DataFrame:
-        ranked = top_records(self.pagerank(), self.records, "rank", k)
+        ranked = top_records(self.pagerank(), self.records, "rank", k, decimals=RANK_DECIMALS)
         return ranked.withColumn("score", rank_score("rank"))
 
     # Report sentences ------------------------------------------------------
