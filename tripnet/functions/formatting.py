@@ -42,8 +42,8 @@ def double_text(value: Column | str) -> Column:
     """
     x = _col(value).cast("double")
     candidates = F.array(*[F.format_string(f"%.{p}e", x) for p in range(17)])
-    shortest = F.filter(candidates, lambda c: c.cast("double") == x)[0]
-    text = F.transform(F.array(shortest), lambda s: _jvm_layout(s, x))[0]
+    shortest = F.get(F.filter(candidates, lambda c: c.try_cast("double") == x), 0)
+    text = F.get(F.transform(F.array(shortest), lambda s: _jvm_layout(s, x)), 0)
     special = F.isnan(x) | (F.abs(x) == float("inf")) | (x == 0)
     return F.when(special, x.cast("string")).otherwise(text)
 
