@@ -15,16 +15,20 @@ from pyspark.sql import functions as F
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
-# Optional sign, digits, and an optional all-zero fraction.
-ID_TEXT_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+# Optional sign and digits (captured), then an optional all-zero fraction.
+ID_TEXT_PATTERN = r"^([+-]?[0-9]+)(\.0*)?$"
 
 
 def station_id_value(text: Column | str) -> Column:
-    """The id as an int, or null when the text is not a readable id."""
+    """The id as an int, or null when the text is not a readable id.
+
+    One anchored ``regexp_extract`` both validates the text and captures its
+    integer part: text that does not match gives an empty capture, which
+    ``try_cast`` turns into null, as it does for values beyond 64 bits.
+    """
     trimmed = F.trim(F.col(text) if isinstance(text, str) else text)
-    whole = F.regexp_extract(trimmed, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
-    readable = trimmed.rlike(ID_TEXT_PATTERN) & whole.between(INT32_MIN, INT32_MAX)
-    return F.when(readable, whole.cast("int"))
+    whole = F.regexp_extract(trimmed, ID_TEXT_PATTERN, 1).try_cast("bigint")
+    return F.when(whole.between(INT32_MIN, INT32_MAX), whole.cast("int"))
 
 
 def is_readable_station_id(text: Column | str) -> Column:

@@ -61,18 +61,19 @@ def _materialize(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
-def _next_delta(delta: DataFrame, shares: DataFrame, tol: float, damping: float) -> DataFrame:
+def _next_delta(delta: DataFrame, shares: DataFrame, tol: float, damping: float, partitions: int) -> DataFrame:
     senders = delta.where(F.col("delta") > F.lit(tol))
     return (
         senders.join(shares, senders["id"] == shares["src"])
         .groupBy(F.col("dst").alias("id"))
         .agg((F.lit(damping) * F.sum(F.col("delta") * F.col("share"))).alias("delta"))
+        .coalesce(partitions)
     )
 
 
-def _sum_deltas(frames: list[DataFrame]) -> DataFrame:
+def _sum_deltas(frames: list[DataFrame], partitions: int) -> DataFrame:
     union = reduce(DataFrame.unionByName, frames)
-    return _materialize(union.groupBy("id").agg(F.sum("delta").alias("delta")))
+    return _materialize(union.groupBy("id").agg(F.sum("delta").alias("delta")).coalesce(partitions))
 
 
 def pagerank(
@@ -83,10 +84,21 @@ def pagerank(
     max_rounds: int = 10_000,
     rounds_per_checkpoint: int = 8,
     fold_every: int = 4,
+    edges_per_partition: int = 2_000_000,
 ) -> DataFrame:
-    """(station_id, rank) for every route endpoint."""
-    shares = cut_lineage(edge_shares(routes).repartition("src"))
-    vertices = shares.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    """(station_id, rank) for every route endpoint.
+
+    The edge shares are spread over one partition per ``edges_per_partition``
+    edges, and each round's aggregate is coalesced to the same count, so a
+    round runs as many tasks as the graph needs: one for a city's few
+    thousand routes, hundreds for a continental graph.  (Deltas have at most
+    one row per vertex, never more rows than there are edges.)
+    """
+    counted = Observation()
+    shares = cut_lineage(edge_shares(routes).observe(counted, F.count(F.lit(1)).alias("n")))
+    partitions = max(1, -(-counted.get["n"] // edges_per_partition))
+    shares = cut_lineage(shares.repartition(partitions, "src"))
+    vertices = shares.select(F.explode(F.array("src", "dst")).alias("id")).distinct().coalesce(partitions)
     delta = cut_lineage(vertices.select("id", F.lit(float(reset_prob)).alias("delta")))
     damping = 1.0 - reset_prob
     last = rounds_per_checkpoint - 1
@@ -99,7 +111,7 @@ def pagerank(
             raise PageRankDidNotConverge(f"PageRank still sending after {rounds} rounds")
         cached, current = [], delta
         for _ in range(rounds_per_checkpoint):
-            current = _next_delta(current, shares, tol, damping).persist()
+            current = _next_delta(current, shares, tol, damping, partitions).persist()
             cached.append(current)
         tagged = [frame.withColumn("round", F.lit(i)) for i, frame in enumerate(cached)]
         stats = Observation()
@@ -114,13 +126,13 @@ def pagerank(
         rounds += rounds_per_checkpoint
         pending.append(block.drop("round"))
         if len(pending) > fold_every:
-            ranks, pending = _sum_deltas(([ranks] if ranks is not None else []) + pending), []
+            ranks, pending = _sum_deltas(([ranks] if ranks is not None else []) + pending, partitions), []
         seen = stats.get
         if seen["n"] == 0 or seen["largest"] is None or seen["largest"] <= tol:
             break
         delta = block.where(F.col("round") == last).drop("round")
 
-    ranks = _sum_deltas(([ranks] if ranks is not None else []) + pending)
+    ranks = _sum_deltas(([ranks] if ranks is not None else []) + pending, partitions)
     result = ranks.select(F.col("id").alias("station_id"), F.col("delta").alias("rank"))
     return normalize_ranks(result) if normalize else result
 

@@ -33,15 +33,18 @@ def cast_station_ids(trips: DataFrame, on_bad_id: str = "error") -> DataFrame:
     """
     if on_bad_id not in BAD_ID_POLICIES:
         raise ValueError(f"on_bad_id must be one of {BAD_ID_POLICIES}, not {on_bad_id!r}")
-    start = station_id_value("start_station_id")
-    end = station_id_value("end_station_id")
+    texts = trips.withColumns({"_start_text": F.col("start_station_id"), "_end_text": F.col("end_station_id")})
+    parsed = texts.withColumns({
+        "start_station_id": station_id_value("_start_text"),
+        "end_station_id": station_id_value("_end_text"),
+    })
+    both = F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
     if on_bad_id == "drop":
-        kept = trips.where(start.isNotNull() & end.isNotNull())
-        return kept.withColumns({"start_station_id": start, "end_station_id": end})
-    start_ok = start.isNotNull()
-    failure = F.raise_error(_bad_id_message(F.col("start_station_id"), F.col("end_station_id"), start_ok))
-    checked = trips.where(F.when(start_ok & end.isNotNull(), F.lit(True)).otherwise(failure.cast("boolean")))
-    return checked.withColumns({"start_station_id": start, "end_station_id": end})
+        kept = parsed.where(both)
+    else:
+        message = _bad_id_message(F.col("_start_text"), F.col("_end_text"), F.col("start_station_id").isNotNull())
+        kept = parsed.where(F.when(both, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+    return kept.drop("_start_text", "_end_text")
 
 
 def good_trips(trips: DataFrame, on_bad_id: str = "drop") -> DataFrame:
@@ -141,12 +144,17 @@ def graph_counts(trips: DataFrame, coordinates: bool = True) -> DataFrame:
 
     ``trips`` holds ids as text.  Every row contributes a row fact; rows whose
     ids read also contribute two station records, two vertices and one edge.
-    One aggregation over (kind, key) deduplicates the facts with a map-side
+    Ids are parsed once in a projection before the facts are generated.  One
+    aggregation over (kind, key) deduplicates the facts with a map-side
     combine, so the single hot "row" key never travels more than once per map
     task; a second, tiny aggregation counts each kind.
     """
-    s_id = station_id_value("start_station_id")
-    e_id = station_id_value("end_station_id")
+    parsed = trips.select(
+        station_id_value("start_station_id").alias("_s"),
+        station_id_value("end_station_id").alias("_e"),
+        *START_FIELDS[1:], *END_FIELDS[1:],
+    )
+    s_id, e_id = F.col("_s"), F.col("_e")
     good = s_id.isNotNull() & e_id.isNotNull()
     null_int = F.lit(None).cast("int")
     null_str = F.lit(None).cast("string")
@@ -162,12 +170,12 @@ def graph_counts(trips: DataFrame, coordinates: bool = True) -> DataFrame:
             return fact("record", sid, null_int, F.col(fields[1]), F.col(fields[2]), F.col(fields[3]))
         return fact("record", sid, null_int, F.col(fields[1]))
 
-    graph_facts = F.array(
+    graph_facts = [
         record(s_id, START_FIELDS), record(e_id, END_FIELDS),
         fact("vertex", s_id), fact("vertex", e_id), fact("edge", s_id, e_id),
-    )
-    all_facts = F.when(good, F.concat(F.array(fact("row")), graph_facts)).otherwise(F.array(fact("row")))
-    keyed = trips.select(F.inline(all_facts))
+    ]
+    all_facts = F.array(fact("row"), *[F.when(good, f) for f in graph_facts])
+    keyed = parsed.select(F.inline(all_facts)).where(F.col("kind").isNotNull())
     grouped = keyed.groupBy("kind", "a", "b", "name", "lat", "lon").agg(F.count(F.lit(1)).alias("c"))
     return grouped.agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "row", F.col("c"))), F.lit(0)).cast("bigint").alias("n_rows"),
