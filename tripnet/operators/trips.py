@@ -47,6 +47,15 @@ def cast_station_ids(trips: DataFrame, on_bad_id: str = "error") -> DataFrame:
     return kept.drop("_start_text", "_end_text")
 
 
+def require_readable_ids(trips: DataFrame) -> DataFrame:
+    """``trips`` unchanged, ids still text, failing on the first unreadable id."""
+    start = station_id_value("start_station_id")
+    end = station_id_value("end_station_id")
+    message = _bad_id_message(F.col("start_station_id"), F.col("end_station_id"), start.isNotNull())
+    ok = start.isNotNull() & end.isNotNull()
+    return trips.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+
+
 def good_trips(trips: DataFrame, on_bad_id: str = "drop") -> DataFrame:
     """Trips whose two station ids read, with int ids: the graph's input."""
     return cast_station_ids(trips, on_bad_id)

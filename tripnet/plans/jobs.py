@@ -190,3 +190,20 @@ def export_cubed_ratios(spark: SparkSession, table_dir: str, out_dir: str | None
     lines = cut_lineage(lines)
     write_kinds(lines, _export_dir(spark, out_dir, "ratio-exports"))
     return lines
+
+
+# Sampled graph size --------------------------------------------------------------
+
+
+def sampled_graph_size_report(
+    spark: SparkSession, table_dir: str, fraction: float = 0.1, seed: int | None = None
+) -> DataFrame:
+    """Graph size estimated from a random ``fraction`` of the trip rows.
+
+    Rows are sampled first, before ids are read; the counts are those of the
+    graph size report over the kept rows, from one scan: kept rows, station
+    records (id, name), stations and routes.
+    """
+    sampled = T.sample_trips(trip_rows(spark, table_dir), fraction, seed)
+    counts = T.graph_counts(sampled, coordinates=False)
+    return counts.withColumnRenamed("n_rows", "n_sampled_rows")

@@ -163,17 +163,24 @@ class StationGraph:
         sources = part("source", self.top_sources(k), "out_in_ratio", SOURCE_SENTENCE)
         return sinks.unionByName(sources)
 
-    def pagerank_report(self, k: int | None = 10) -> DataFrame:
-        """(position, station_id, rank, score, line) of the best ``k`` records."""
-        ranked = self.top_pagerank(k)
+    def pagerank_report(self, k: int | None = 10, ranking: DataFrame | None = None) -> DataFrame:
+        """(position, station_id, rank, score, line) of the best ``k`` records.
+
+        ``ranking`` is a full ``top_pagerank(None)`` already computed, to take
+        the report from instead of ranking again.
+        """
+        if ranking is None:
+            ranked = self.top_pagerank(k)
+        else:
+            ranked = ranking if k is None else ranking.where(F.col("position") <= k)
         line = sentence(PAGERANK_SENTENCE, _label(), F.col("score"))
         return ranked.select("position", "station_id", "rank", "score", line.alias("line"))
 
     # Full rankings as export lines ----------------------------------------
 
-    def pagerank_export_lines(self) -> DataFrame:
+    def pagerank_export_lines(self, ranking: DataFrame | None = None) -> DataFrame:
         """(position, line) of every record, ``name,lat,lon,score``, best first."""
-        ranked = self.top_pagerank(None)
+        ranked = ranking if ranking is not None else self.top_pagerank(None)
         return ranked.select("position", export_line(_label(), F.col("score")).alias("line"))
 
     def degree_export_lines(self) -> DataFrame:

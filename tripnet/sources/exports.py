@@ -9,7 +9,7 @@ existing output path is an error: exports never overwrite.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripnet.schema import EVENT_COLUMNS, EVENT_FILE_HEADER
@@ -53,3 +53,11 @@ def write_station_events(events: DataFrame, path: str) -> None:
     """
     renamed = events.select(*[F.col(c).alias(h) for c, h in zip(EVENT_COLUMNS, EVENT_FILE_HEADER)])
     renamed.write.mode("errorifexists").options(**EVENT_CSV_OPTIONS).csv(path)
+
+
+def read_station_events(spark: SparkSession, path: str) -> DataFrame:
+    """Station events as ``write_station_events`` wrote them, every field text."""
+    read_options = {k: v for k, v in EVENT_CSV_OPTIONS.items() if k not in ("lineSep", "emptyValue")}
+    schema = ", ".join(f"{name} string" for name in EVENT_FILE_HEADER)
+    events = spark.read.options(**read_options).schema(schema).csv(path)
+    return events.select(*[F.col(h).alias(c) for h, c in zip(EVENT_FILE_HEADER, EVENT_COLUMNS)])
