@@ -33,6 +33,7 @@ checkpoint's own job.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
@@ -52,6 +53,20 @@ def edge_shares(routes: DataFrame) -> DataFrame:
     return edges.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share"))
 
 
+@contextmanager
+def _session_setting(spark, key: str, value: str):
+    """Set a SQL setting for the duration of a block, then restore it."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     """Checkpoint a frame, computing it once: persisted, written, unpersisted."""
     kept = df.persist()
@@ -101,6 +116,27 @@ def pagerank(
     vertices = shares.select(F.explode(F.array("src", "dst")).alias("id")).distinct().coalesce(partitions)
     delta = cut_lineage(vertices.select("id", F.lit(float(reset_prob)).alias("delta")))
     damping = 1.0 - reset_prob
+    # A graph whose shares fit one partition gains nothing from adaptive
+    # re-planning between the rounds' tiny stages, only its per-stage cost;
+    # larger graphs keep it for runtime join choice and skew handling.
+    adaptive = "true" if partitions > 1 else "false"
+    with _session_setting(routes.sparkSession, "spark.sql.adaptive.enabled", adaptive):
+        ranks = _run_rounds(delta, shares, tol, damping, partitions, max_rounds, rounds_per_checkpoint, fold_every)
+    result = ranks.select(F.col("id").alias("station_id"), F.col("delta").alias("rank"))
+    return normalize_ranks(result) if normalize else result
+
+
+def _run_rounds(
+    delta: DataFrame,
+    shares: DataFrame,
+    tol: float,
+    damping: float,
+    partitions: int,
+    max_rounds: int,
+    rounds_per_checkpoint: int,
+    fold_every: int,
+) -> DataFrame:
+    """Blocks of rounds until nothing is sent; returns (id, delta) summed ranks."""
     last = rounds_per_checkpoint - 1
 
     ranks: DataFrame | None = None
@@ -132,9 +168,7 @@ def pagerank(
             break
         delta = block.where(F.col("round") == last).drop("round")
 
-    ranks = _sum_deltas(([ranks] if ranks is not None else []) + pending, partitions)
-    result = ranks.select(F.col("id").alias("station_id"), F.col("delta").alias("rank"))
-    return normalize_ranks(result) if normalize else result
+    return _sum_deltas(([ranks] if ranks is not None else []) + pending, partitions)
 
 
 def normalize_ranks(ranks: DataFrame) -> DataFrame:
