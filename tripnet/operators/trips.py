@@ -111,18 +111,22 @@ def station_events(trips: DataFrame) -> DataFrame:
     return trips.select(F.inline(pair))
 
 
-def _record(fields: tuple[str, ...]) -> list[Column]:
-    return [F.col(f).alias(n) for f, n in zip(fields, RECORD_COLUMNS)]
+def _record(fields: tuple[str, ...], coordinates: bool) -> list[Column]:
+    width = 4 if coordinates else 2
+    return [F.col(f).alias(n) for f, n in zip(fields[:width], RECORD_COLUMNS[:width])]
+
 
+def origin_records(good: DataFrame, coordinates: bool = True) -> DataFrame:
+    """Distinct (id, name, latitude, longitude) of trip origins, text verbatim.
 
-def origin_records(good: DataFrame) -> DataFrame:
-    """Distinct (id, name, latitude, longitude) of trip origins, text verbatim."""
-    return good.select(*_record(START_FIELDS)).distinct()
+    Without coordinates a record is (id, name).
+    """
+    return good.select(*_record(START_FIELDS, coordinates)).distinct()
 
 
-def destination_records(good: DataFrame) -> DataFrame:
+def destination_records(good: DataFrame, coordinates: bool = True) -> DataFrame:
     """Distinct (id, name, latitude, longitude) of trip destinations."""
-    return good.select(*_record(END_FIELDS)).distinct()
+    return good.select(*_record(END_FIELDS, coordinates)).distinct()
 
 
 def station_records(good: DataFrame, coordinates: bool = True) -> DataFrame:

@@ -12,12 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripnet.checkpoints import cut_lineage, new_output_dir
+from tripnet.checkpoints import new_output_dir
 from tripnet.operators import fleet
 from tripnet.operators import graph as G
 from tripnet.operators import trips as T
 from tripnet.plans.station_graph import StationGraph
-from tripnet.sources.exports import write_kinds
 from tripnet.sources.tables import published_stations, trip_rows
 
 
@@ -175,10 +174,8 @@ def export_degrees(spark: SparkSession, table_dir: str, out_dir: str | None = No
     checkpoint folder when ``out_dir`` is None) and returns the
     ``(kind, position, line)`` rows that were written.
     """
-    lines = _graph(spark, table_dir).cache_inputs().degree_export_lines()
-    lines = cut_lineage(lines)
-    write_kinds(lines, _export_dir(spark, out_dir, "degree-exports"))
-    return lines
+    graph = _graph(spark, table_dir).cache_inputs()
+    return graph.export_degrees(_export_dir(spark, out_dir, "degree-exports"))
 
 
 def export_cubed_ratios(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -186,10 +183,8 @@ def export_cubed_ratios(spark: SparkSession, table_dir: str, out_dir: str | None
 
     Writes ``out_dir/sink`` and ``out_dir/source`` and returns the rows.
     """
-    lines = _graph(spark, table_dir).cache_inputs().cubed_ratio_export_lines()
-    lines = cut_lineage(lines)
-    write_kinds(lines, _export_dir(spark, out_dir, "ratio-exports"))
-    return lines
+    graph = _graph(spark, table_dir).cache_inputs()
+    return graph.export_cubed_ratios(_export_dir(spark, out_dir, "ratio-exports"))
 
 
 # Sampled graph size --------------------------------------------------------------

@@ -32,6 +32,7 @@ from tripnet.operators import graph as G
 from tripnet.operators import trips as T
 from tripnet.operators.pagerank import normalize_ranks, pagerank
 from tripnet.operators.rankings import RECORD_TIES, ranking_order, top_k, top_records
+from tripnet.sources.exports import write_kinds, write_ranking_lines
 
 
 # Ranks equal to this many decimal places rank as tied: the last bits of a
@@ -204,5 +205,25 @@ class StationGraph:
 
         return part("sink", "in_out_ratio").unionByName(part("source", "out_in_ratio"))
 
+    # Exports --------------------------------------------------------------
+
+    def export_pagerank(self, path: str) -> DataFrame:
+        """Write the whole PageRank ranking as one text file; return its lines."""
+        lines = cut_lineage(self.pagerank_export_lines())
+        write_ranking_lines(lines, path)
+        return lines
+
+    def export_degrees(self, out_dir: str) -> DataFrame:
+        """Write ``out_dir/in`` and ``out_dir/out``; return ``(kind, position, line)``."""
+        lines = cut_lineage(self.degree_export_lines())
+        write_kinds(lines, out_dir)
+        return lines
+
+    def export_cubed_ratios(self, out_dir: str) -> DataFrame:
+        """Write ``out_dir/sink`` and ``out_dir/source``; return ``(kind, position, line)``."""
+        lines = cut_lineage(self.cubed_ratio_export_lines())
+        write_kinds(lines, out_dir)
+        return lines
+
 
 __all__ = ["StationGraph", "RECORD_TIES"]
