@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripnet.schema import TRIP_COLUMNS
 
-# Eight trips: a repeated route (1->2), a self-loop (1->1), station 2 renamed
-# ("Birch Plaza"), a comma in a name (3), an arrivals-only depot without
-# coordinates (4), a departures-only station (5) and a trip with no bike id.
+# Eight trips, made up for the tests: a repeated route (1->2), a self-loop
+# (1->1), station 2 renamed ("Birch Plaza"), a comma in a name (3), an
+# arrivals-only depot without coordinates (4), a departures-only station (5)
+# and a trip with no bike id.
 EIGHT_TRIPS = [
     ("600", "2018-01-01 08:00:00", "2018-01-01 08:10:00", "1", "Alder", "37.1", "-122.1", "2", "Birch", "37.2", "-122.2", "10", "Subscriber"),
     ("600", "2018-01-01 09:00:00", "2018-01-01 09:10:00", "1", "Alder", "37.1", "-122.1", "2", "Birch", "37.2", "-122.2", "11", "Subscriber"),
@@ -27,8 +28,8 @@ EIGHT_TRIPS = [
     ("600", "2018-01-01 15:00:00", "2018-01-01 15:10:00", "3", "Cedar, North", "37.3", "-122.3", "2", "Birch Plaza", "37.2", "-122.2", "12", "Subscriber"),
 ]
 
-# Rows whose station ids do not all read: empty, the text NULL, null,
-# letters, a non-zero fraction, and one outside the 32-bit range.
+# Rows made up for the tests whose station ids do not all read: empty, the
+# text NULL, null, letters, a non-zero fraction, and one beyond 32 bits.
 BAD_ID_TRIPS = [
     ("60", "t0", "t1", "", "Ghost", "1", "2", "1", "Alder", "37.1", "-122.1", "20", "Customer"),
     ("60", "t0", "t1", "1", "Alder", "37.1", "-122.1", "NULL", "Ghost", "1", "2", "21", "Customer"),
@@ -37,7 +38,7 @@ BAD_ID_TRIPS = [
     ("60", "t0", "t1", "2147483648", "Ghost", "1", "2", "1", "Alder", "37.1", "-122.1", "23", "Customer"),
 ]
 
-# Rows whose ids read once trimmed or without their zero fraction.
+# Rows made up for the tests whose ids read once trimmed or without their zero fraction.
 ODD_GOOD_TRIPS = [
     ("60", "t0", "t1", " 2.0 ", "Birch", "37.2", "-122.2", "+3", "Cedar, North", "37.3", "-122.3", "24", "Customer"),
     ("60", "t0", "t1", "0005", "Elm", "37.5", "-122.5", "4.000", "Dock", None, None, "24", "Customer"),

@@ -32,7 +32,8 @@ def write_file(folder: str, name: str, lines: list[str], final_newline: bool = T
     return path
 
 
-# Odd values: doubled quotes, outer spaces and a non-ASCII name.
+# Trips made up for the tests, with odd values: doubled quotes, outer spaces
+# and a non-ASCII name.
 ODD_TRIPS = [
     ("61", "t0", "t1", "7", 'Say "Hi" Plaza', "37.7", "-122.7", "8", " Ñandú Way ", "37.8", "-122.8", "30", "Customer"),
     ("62", "t0", "t1", "8", " Ñandú Way ", "37.8", "-122.8", "7", 'Say "Hi" Plaza', "37.7", "-122.7", "31", "Subscriber"),

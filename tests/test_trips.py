@@ -112,3 +112,12 @@ def test_sample_is_a_sub_multiset_of_about_a_tenth(spark):
     assert abs(n - 400) <= 5 * (0.09 * 4000) ** 0.5 + 1
     assert sample.exceptAll(trips).count() == 0
     assert sorted(sample.collect()) == sorted(T.sample_trips(trips, 0.1, seed=7).collect())
+
+
+def test_keyed_sample_ignores_the_partitioning(spark):
+    rows = [tuple([str(i)] + list(EIGHT_TRIPS[i % 8][1:])) for i in range(4000)]
+    trips = trips_frame(spark, rows)
+    one = T.sample_trips(trips.repartition(3), 0.1, seed=42, key="duration_sec")
+    other = T.sample_trips(trips.repartition(7), 0.1, seed=42, key="duration_sec")
+    assert sorted(one.collect()) == sorted(other.collect())
+    assert abs(one.count() - 400) <= 5 * (0.09 * 4000) ** 0.5 + 1

@@ -82,13 +82,21 @@ def quarantined_trips(trips: DataFrame) -> DataFrame:
     return trips.withColumn("bad_side", side).where(F.col("bad_side").isNotNull())
 
 
-def sample_trips(trips: DataFrame, fraction: float = 0.1, seed: int | None = None) -> DataFrame:
+def sample_trips(
+    trips: DataFrame, fraction: float = 0.1, seed: int | None = None, key: str | None = None
+) -> DataFrame:
     """Bernoulli sample without replacement: each row kept with ``fraction``.
 
     Done per partition with no shuffle.  With a seed and the same input layout
-    a rerun keeps the same rows.
+    a rerun keeps the same rows.  With ``key``, a row is kept when the hash of
+    (seed, key value) falls in the first ``fraction`` of the hash range, so
+    the sample depends on the data only, not on how it is partitioned.
     """
-    return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    if key is None:
+        return trips.sample(withReplacement=False, fraction=fraction, seed=seed)
+    buckets = 1 << 30
+    position = F.pmod(F.xxhash64(F.lit(seed or 0), F.col(key)), F.lit(buckets))
+    return trips.where(position < F.lit(int(fraction * buckets)))
 
 
 def trip_count(trips: DataFrame) -> DataFrame:

@@ -44,6 +44,28 @@ def _label() -> Column:
     return station_label("station_name", "latitude", "longitude")
 
 
+# Report kind -> (sentence template, metric column, metric shown as text).
+REPORT_KINDS = {
+    "pagerank": (PAGERANK_SENTENCE, "score", False),
+    "inbound": (INBOUND_SENTENCE, "in_degree", False),
+    "outbound": (OUTBOUND_SENTENCE, "out_degree", False),
+    "sink": (SINK_SENTENCE, "in_out_ratio", True),
+    "source": (SOURCE_SENTENCE, "out_in_ratio", True),
+}
+
+
+def report_lines(ranked: DataFrame, kind: str) -> DataFrame:
+    """``ranked`` (a ranking of station records) with its report ``line``.
+
+    ``kind`` picks the sentence and the metric: ``pagerank`` (the integer
+    score), ``inbound``, ``outbound``, ``sink`` or ``source`` (ratios in
+    their shortest text form).
+    """
+    template, metric, as_double = REPORT_KINDS[kind]
+    value = double_text(metric) if as_double else F.col(metric)
+    return ranked.withColumn("line", sentence(template, _label(), value))
+
+
 @dataclass
 class StationGraph:
     """Routes and station records of the trips whose two ids read."""
@@ -142,26 +164,24 @@ class StationGraph:
 
     def degree_report(self, k: int | None = 10) -> DataFrame:
         """(kind, position, station_id, degree, line) for inbound and outbound."""
-        def part(kind, ranked, metric, template):
-            return ranked.select(
-                F.lit(kind).alias("kind"), "position", "station_id",
-                F.col(metric).alias("degree"), sentence(template, _label(), F.col(metric)).alias("line"),
+        def part(kind, ranked, metric):
+            return report_lines(ranked, kind).select(
+                F.lit(kind).alias("kind"), "position", "station_id", F.col(metric).alias("degree"), "line"
             )
 
-        inbound = part("inbound", self.top_inbound(k), "in_degree", INBOUND_SENTENCE)
-        outbound = part("outbound", self.top_outbound(k), "out_degree", OUTBOUND_SENTENCE)
+        inbound = part("inbound", self.top_inbound(k), "in_degree")
+        outbound = part("outbound", self.top_outbound(k), "out_degree")
         return inbound.unionByName(outbound)
 
     def ratio_report(self, k: int | None = 10) -> DataFrame:
         """(kind, position, station_id, ratio, line) for sinks and sources."""
-        def part(kind, ranked, metric, template):
-            return ranked.select(
-                F.lit(kind).alias("kind"), "position", "station_id",
-                F.col(metric).alias("ratio"), sentence(template, _label(), double_text(metric)).alias("line"),
+        def part(kind, ranked, metric):
+            return report_lines(ranked, kind).select(
+                F.lit(kind).alias("kind"), "position", "station_id", F.col(metric).alias("ratio"), "line"
             )
 
-        sinks = part("sink", self.top_sinks(k), "in_out_ratio", SINK_SENTENCE)
-        sources = part("source", self.top_sources(k), "out_in_ratio", SOURCE_SENTENCE)
+        sinks = part("sink", self.top_sinks(k), "in_out_ratio")
+        sources = part("source", self.top_sources(k), "out_in_ratio")
         return sinks.unionByName(sources)
 
     def pagerank_report(self, k: int | None = 10, ranking: DataFrame | None = None) -> DataFrame:
@@ -174,8 +194,7 @@ class StationGraph:
             ranked = self.top_pagerank(k)
         else:
             ranked = ranking if k is None else ranking.where(F.col("position") <= k)
-        line = sentence(PAGERANK_SENTENCE, _label(), F.col("score"))
-        return ranked.select("position", "station_id", "rank", "score", line.alias("line"))
+        return report_lines(ranked, "pagerank").select("position", "station_id", "rank", "score", "line")
 
     # Full rankings as export lines ----------------------------------------
 
@@ -226,4 +245,4 @@ class StationGraph:
         return lines
 
 
-__all__ = ["StationGraph", "RECORD_TIES"]
+__all__ = ["StationGraph", "RECORD_TIES", "report_lines"]
