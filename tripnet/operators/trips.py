@@ -159,16 +159,18 @@ def routes(good: DataFrame) -> DataFrame:
     return pairs.distinct().withColumn("weight", F.lit(1).cast("bigint"))
 
 
-def graph_counts(trips: DataFrame, coordinates: bool = True) -> DataFrame:
-    """Graph size in one scan: ``n_rows``, ``n_station_records``, ``n_vertices``
-    and ``n_edges``.
-
-    ``trips`` holds ids as text.  Every row contributes a row fact; rows whose
-    ids read also contribute two station records, two vertices and one edge.
-    Ids are parsed once in a projection before the facts are generated.  One
-    aggregation over (kind, key) deduplicates the facts with a map-side
-    combine, so the single hot "row" key never travels more than once per map
-    task; a second, tiny aggregation counts each kind.
+def graph_facts(trips: DataFrame, coordinates: bool = True) -> DataFrame:
+    """The station graph of ``trips`` as distinct facts, from one scan.
+
+    ``trips`` holds ids as text.  Every row contributes a ``row`` fact; rows
+    whose ids read also contribute two ``record`` facts (id, name, latitude,
+    longitude; or id and name without coordinates), two ``vertex`` facts and
+    one ``edge`` fact (src, dst).  Ids are parsed once in a projection before
+    the facts are generated.  One aggregation over (kind, key) deduplicates
+    them with a map-side combine, so the single hot ``row`` key never travels
+    more than once per map task; ``c`` counts the rows behind each fact.
+
+    Columns: kind, a (station id or src), b (dst), name, lat, lon, c.
     """
     parsed = trips.select(
         station_id_value("start_station_id").alias("_s"),
@@ -191,16 +193,41 @@ def graph_counts(trips: DataFrame, coordinates: bool = True) -> DataFrame:
             return fact("record", sid, null_int, F.col(fields[1]), F.col(fields[2]), F.col(fields[3]))
         return fact("record", sid, null_int, F.col(fields[1]))
 
-    graph_facts = [
+    per_good_row = [
         record(s_id, START_FIELDS), record(e_id, END_FIELDS),
         fact("vertex", s_id), fact("vertex", e_id), fact("edge", s_id, e_id),
     ]
-    all_facts = F.array(fact("row"), *[F.when(good, f) for f in graph_facts])
+    all_facts = F.array(fact("row"), *[F.when(good, f) for f in per_good_row])
     keyed = parsed.select(F.inline(all_facts)).where(F.col("kind").isNotNull())
-    grouped = keyed.groupBy("kind", "a", "b", "name", "lat", "lon").agg(F.count(F.lit(1)).alias("c"))
-    return grouped.agg(
+    return keyed.groupBy("kind", "a", "b", "name", "lat", "lon").agg(F.count(F.lit(1)).alias("c"))
+
+
+def counts_of_facts(facts: DataFrame) -> DataFrame:
+    """One row: n_rows, n_station_records, n_vertices, n_edges of a fact frame."""
+    return facts.agg(
         F.coalesce(F.sum(F.when(F.col("kind") == "row", F.col("c"))), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count(F.when(F.col("kind") == "record", 1)).alias("n_station_records"),
         F.count(F.when(F.col("kind") == "vertex", 1)).alias("n_vertices"),
         F.count(F.when(F.col("kind") == "edge", 1)).alias("n_edges"),
     )
+
+
+def routes_of_facts(facts: DataFrame) -> DataFrame:
+    """The routes (src, dst, weight) held in a fact frame."""
+    edges = facts.where(F.col("kind") == "edge")
+    return edges.select(F.col("a").alias("src"), F.col("b").alias("dst"), F.lit(1).cast("bigint").alias("weight"))
+
+
+def records_of_facts(facts: DataFrame) -> DataFrame:
+    """The station records held in a fact frame built with coordinates."""
+    records = facts.where(F.col("kind") == "record")
+    return records.select(
+        F.col("a").alias("station_id"), F.col("name").alias("station_name"),
+        F.col("lat").alias("latitude"), F.col("lon").alias("longitude"),
+    )
+
+
+def graph_counts(trips: DataFrame, coordinates: bool = True) -> DataFrame:
+    """Graph size in one scan: ``n_rows`` (every row), ``n_station_records``,
+    ``n_vertices`` and ``n_edges`` (rows whose ids read)."""
+    return counts_of_facts(graph_facts(trips, coordinates))

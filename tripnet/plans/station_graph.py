@@ -77,6 +77,7 @@ class StationGraph:
     _routes: DataFrame | None = field(default=None, repr=False)
     _records: DataFrame | None = field(default=None, repr=False)
     _ranks: DataFrame | None = field(default=None, repr=False)
+    _facts: DataFrame | None = field(default=None, repr=False)
 
     @property
     def good(self) -> DataFrame:
@@ -95,15 +96,24 @@ class StationGraph:
         return self._records
 
     def cache_inputs(self) -> "StationGraph":
-        """Materialise routes and records once for several results."""
-        self._routes = cut_lineage(self.routes)
-        self._records = cut_lineage(self.records)
+        """Read the trips once for several results.
+
+        One scan builds the graph's facts (rows, records, vertices, routes),
+        which are checkpointed; routes, records and sizes all come from them.
+        With ``on_bad_id="error"`` the scan fails on an unreadable id.
+        """
+        trips = T.require_readable_ids(self.trips) if self.on_bad_id == "error" else self.trips
+        self._facts = cut_lineage(T.graph_facts(trips, coordinates=True))
+        self._routes = T.routes_of_facts(self._facts)
+        self._records = T.records_of_facts(self._facts)
         return self
 
     # Sizes -----------------------------------------------------------------
 
     def size(self) -> DataFrame:
         """One row: n_rows, n_station_records, n_vertices, n_edges, in one scan."""
+        if self._facts is not None:
+            return T.counts_of_facts(self._facts)
         return T.graph_counts(self.trips, coordinates=True)
 
     def summary(self) -> DataFrame:
