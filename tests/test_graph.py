@@ -77,3 +77,23 @@ def test_header_only_input_gives_empty_results(spark):
     assert graph.top_inbound().count() == 0
     assert graph.pagerank().count() == 0
     assert graph.summary().first().n_edges == 0
+
+
+def test_route_trip_counts_keep_repeats(spark, eight_trips):
+    counts = G.route_trip_counts(T.good_trips(eight_trips.unionByName(eight_trips.limit(1))))
+    rows = {(r.src, r.dst): r.n_trips for r in counts.collect()}
+    assert rows[(1, 2)] == 3
+    assert sum(rows.values()) == 9
+    assert len(rows) == 7
+
+
+def test_station_daily_flows(spark):
+    rows = [
+        ("60", "2025-04-01 23:50:00.0", "2025-04-02 00:10:00.0", "1", "A", "1", "1", "2", "B", "2", "2", "7", "x"),
+        ("60", "2025-04-02 08:00:00.0", "2025-04-02 08:10:00.0", "2", "B", "2", "2", "1", "A", "1", "1", "7", "x"),
+        ("60", "2025-04-02 09:00:00.0", "2025-04-02 09:10:00.0", "NULL", "B", "2", "2", "1", "A", "1", "1", "7", "x"),
+    ]
+    flows = G.station_daily_flows(T.good_trips(trips_frame(spark, rows)))
+    assert_same_rows(flows.collect(), [
+        (1, "2025-04-01", 1, 0, -1), (2, "2025-04-02", 1, 1, 0), (1, "2025-04-02", 0, 1, 1),
+    ])

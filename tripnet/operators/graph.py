@@ -116,3 +116,37 @@ def station_vertices(
         F.col("station_id").cast("bigint").alias("station_id"),
         F.coalesce(F.col("label"), F.lit(default_label)).alias("label"),
     )
+
+
+def route_trip_counts(good: DataFrame) -> DataFrame:
+    """(src, dst, n_trips): trips per directed route, repeats counted.
+
+    The weight that the distinct-route graph leaves out.  A map-side combine
+    turns a hub's many trips into one partial count per route and task.
+    """
+    pairs = good.select(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
+    return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_trips"))
+
+
+def station_daily_flows(good: DataFrame) -> DataFrame:
+    """(station_id, day, departures, arrivals, net_arrivals) per station and day.
+
+    The day is the date part (first ten characters) of the undock time for
+    departures and of the dock time for arrivals; times stay text.  A station
+    that fills up or empties on a day shows a large positive or negative
+    ``net_arrivals``.  One generator and one aggregation, no join.
+    """
+    ends = F.array(
+        F.struct(
+            F.col("start_station_id").alias("station_id"), F.substring("start_time", 1, 10).alias("day"),
+            F.lit(1).alias("d"), F.lit(0).alias("a"),
+        ),
+        F.struct(
+            F.col("end_station_id").alias("station_id"), F.substring("end_time", 1, 10).alias("day"),
+            F.lit(0).alias("d"), F.lit(1).alias("a"),
+        ),
+    )
+    flows = good.select(F.inline(ends)).groupBy("station_id", "day").agg(
+        F.sum("d").cast("bigint").alias("departures"), F.sum("a").cast("bigint").alias("arrivals")
+    )
+    return flows.withColumn("net_arrivals", F.col("arrivals") - F.col("departures"))

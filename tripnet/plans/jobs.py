@@ -202,3 +202,16 @@ def sampled_graph_size_report(
     sampled = T.sample_trips(trip_rows(spark, table_dir), fraction, seed)
     counts = T.graph_counts(sampled, coordinates=False)
     return counts.withColumnRenamed("n_rows", "n_sampled_rows")
+
+
+# Route weights and daily flows ---------------------------------------------------
+
+
+def route_trip_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Trips per directed route over the good trips, repeats counted."""
+    return G.route_trip_counts(_good(spark, table_dir))
+
+
+def station_daily_flows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Departures, arrivals and net arrivals per station and day."""
+    return G.station_daily_flows(_good(spark, table_dir))

@@ -216,6 +216,19 @@ FROM (SELECT bike_id, count(bike_id) AS n_trips FROM trip_rows GROUP BY bike_id
       ORDER BY n_trips DESC, bike_id ASC NULLS LAST LIMIT 30)"""
 
 
+ROUTE_TRIP_COUNTS_SQL = GRAPH_BASE_SQL + """
+SELECT s_id AS src, e_id AS dst, count(*) AS n_trips FROM good GROUP BY s_id, e_id"""
+
+STATION_DAILY_FLOWS_SQL = GRAPH_BASE_SQL + """, ends AS (
+  SELECT s_id AS station_id, left(start_time, 10) AS day, 1 AS d, 0 AS a FROM good
+  UNION ALL
+  SELECT e_id, left(end_time, 10), 0, 1 FROM good
+)
+SELECT station_id, day, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(a) AS BIGINT) AS arrivals,
+       CAST(sum(a) - sum(d) AS BIGINT) AS net_arrivals
+FROM ends GROUP BY station_id, day"""
+
+
 def _export_part(kind: str, metric_cte: str, metric: str, value_text: str) -> str:
     return f"""
 SELECT '{kind}' AS kind,
@@ -274,4 +287,6 @@ REFERENCE_SQL = {
     "top_bikes": TOP_BIKES_SQL,
     "export_degrees": EXPORT_DEGREES_SQL,
     "export_cubed_ratios": EXPORT_CUBED_RATIOS_SQL,
+    "route_trip_counts": ROUTE_TRIP_COUNTS_SQL,
+    "station_daily_flows": STATION_DAILY_FLOWS_SQL,
 }
