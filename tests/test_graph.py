@@ -79,8 +79,8 @@ def test_header_only_input_gives_empty_results(spark):
     assert graph.summary().first().n_edges == 0
 
 
-def test_route_trip_counts_keep_repeats(spark, eight_trips):
-    counts = G.route_trip_counts(T.good_trips(eight_trips.unionByName(eight_trips.limit(1))))
+def test_route_trip_counts_keep_repeats(spark):
+    counts = G.route_trip_counts(T.good_trips(trips_frame(spark, EIGHT_TRIPS + EIGHT_TRIPS[:1])))
     rows = {(r.src, r.dst): r.n_trips for r in counts.collect()}
     assert rows[(1, 2)] == 3
     assert sum(rows.values()) == 9
