@@ -3,9 +3,10 @@
 ``StationGraph`` wraps a trip DataFrame whose station ids are text.  Its
 frames are lazy: ``routes`` and ``records`` are distinct aggregations over the
 good trips (ids readable), and each ranking is a plan over them, so Catalyst
-prunes the scan to the columns that a result needs.  ``cache_inputs()``
-checkpoints routes and records when several results are taken from one
-graph, so the trips are read once.
+prunes the scan to the columns that a result needs.  When several results
+are taken from one graph, ``cache_inputs()`` reads the trips once into a
+checkpointed frame of graph facts from which routes, records and the graph
+size all come.
 """
 
 from __future__ import annotations
