@@ -61,18 +61,22 @@ def station_events(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def origin_records(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct origin station records (id, name, latitude, longitude) of good trips."""
     return T.origin_records(_good(spark, table_dir))
 
 
 def destination_records(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct destination station records of good trips."""
     return T.destination_records(_good(spark, table_dir))
 
 
 def station_records_union(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every distinct station record seen at either end of a good trip."""
     return T.station_records(_good(spark, table_dir))
 
 
 def routes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The graph's edges: distinct (src, dst) station pairs, self-loops kept."""
     return T.routes(_good(spark, table_dir))
 
 
@@ -86,58 +90,72 @@ def station_vertices(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def graph_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Station records, vertices, edges and routes fed in, as a size check."""
     return _graph(spark, table_dir).summary()
 
 
 def in_degrees(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct origins whose trips reach each station."""
     return _graph(spark, table_dir).in_degrees()
 
 
 def out_degrees(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Distinct destinations that trips from each station reach."""
     return _graph(spark, table_dir).out_degrees()
 
 
 def degree_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """In- and out-degree of the stations that have both."""
     return _graph(spark, table_dir).degree_pairs()
 
 
 def degree_ratios(spark: SparkSession, table_dir: str) -> DataFrame:
+    """In/out and out/in degree ratios of the stations that have both degrees."""
     return _graph(spark, table_dir).degree_ratios()
 
 
 def one_way_stations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Stations that only receive or only send, which ratio rankings leave out."""
     return G.one_way_stations(_graph(spark, table_dir).routes)
 
 
 def station_id_conflicts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Station ids with several records, which take several ranking places."""
     return G.station_id_conflicts(_graph(spark, table_dir).records)
 
 
 def station_pagerank(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Thresholded, unnormalised PageRank of every station over distinct routes."""
     return _graph(spark, table_dir).pagerank()
 
 
 def station_pagerank_normalized(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The same PageRank rescaled so that ranks sum to the number of stations."""
     return _graph(spark, table_dir).pagerank_normalized()
 
 
 def top_inbound(spark: SparkSession, table_dir: str, k: int | None = 10) -> DataFrame:
+    """Station records reached from the most distinct origins."""
     return _graph(spark, table_dir).top_inbound(k)
 
 
 def top_outbound(spark: SparkSession, table_dir: str, k: int | None = 10) -> DataFrame:
+    """Station records whose trips reach the most distinct destinations."""
     return _graph(spark, table_dir).top_outbound(k)
 
 
 def top_sinks(spark: SparkSession, table_dir: str, k: int | None = 10) -> DataFrame:
+    """Station records with the highest in/out degree ratio."""
     return _graph(spark, table_dir).top_sinks(k)
 
 
 def top_sources(spark: SparkSession, table_dir: str, k: int | None = 10) -> DataFrame:
+    """Station records with the highest out/in degree ratio."""
     return _graph(spark, table_dir).top_sources(k)
 
 
 def top_pagerank(spark: SparkSession, table_dir: str, k: int | None = 10) -> DataFrame:
+    """Station records with the highest raw PageRank, with the integer score."""
     return _graph(spark, table_dir).top_pagerank(k)
 
 
@@ -145,18 +163,22 @@ def top_pagerank(spark: SparkSession, table_dir: str, k: int | None = 10) -> Dat
 
 
 def bike_count(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fleet size: distinct bike ids, a missing id counting as one bike."""
     return fleet.bike_count(trip_rows(spark, table_dir))
 
 
 def approx_bike_count(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fleet size estimated in bounded memory (HyperLogLog++), non-null ids only."""
     return fleet.approx_bike_count(trip_rows(spark, table_dir))
 
 
 def trips_per_bike(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Trips per bike id over every row; the missing id has 0."""
     return fleet.trips_per_bike(trip_rows(spark, table_dir))
 
 
 def top_bikes(spark: SparkSession, table_dir: str, k: int | None = 30) -> DataFrame:
+    """The most-ridden bikes, as maintenance candidates; no threshold applies."""
     return fleet.top_bikes(trip_rows(spark, table_dir), k)
 
 
