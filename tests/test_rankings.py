@@ -55,3 +55,16 @@ def test_station_id_value_matches_the_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.v for r in df.select(station_id_value("t").alias("v")).collect()]
     assert got == [python_station_id(t) for t in texts]
+
+
+def test_groups_are_numbered_from_one_in_one_pass(spark):
+    rng = random.Random(5)
+    rows = [(kind, rng.randrange(30), f"s{i}") for i in range(2000) for kind in ("in", "out") if rng.random() < 0.7]
+    df = spark.createDataFrame(rows, "kind string, metric int, name string").repartition(6)
+    order = [F.col("metric").desc(), F.col("name").asc()]
+    got = number_rows(df, order, partition_by=("kind",)).collect()
+    for kind in ("in", "out"):
+        mine = sorted((r.position, r.metric, r.name) for r in got if r.kind == kind)
+        expected = sorted((r for r in rows if r[0] == kind), key=lambda r: (-r[1], r[2]))
+        assert [p for p, _, _ in mine] == list(range(1, len(expected) + 1))
+        assert [(m, n) for _, m, n in mine] == [(m, n) for _, m, n in expected]

@@ -32,19 +32,30 @@ def ranking_order(metric: str, ties=RECORD_TIES) -> list[Column]:
     return [F.col(metric).desc_nulls_last()] + [F.col(t).asc_nulls_last() for t in ties]
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+def number_rows(
+    df: DataFrame, order: list[Column], name: str = "position", partition_by: tuple[str, ...] = ()
+) -> DataFrame:
     """``df`` with consecutive 1-based positions in ``order`` (a total order).
 
-    No step holds more than one range partition of the data.
+    With ``partition_by`` (a few non-null group columns, such as a ranking's
+    kind) every group is numbered from 1 in the same pass.  No step holds
+    more than one range partition of the data: rows are range-partitioned
+    by (group, order), each partition numbers its own rows, and a table of
+    offsets with one row per (partition, group) present, at most partitions
+    plus groups, makes the positions consecutive.
     """
-    ranked = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    groups = list(partition_by)
+    full_order = [F.col(g).asc() for g in groups] + list(order)
+    ranked = df.repartitionByRange(*full_order).sortWithinPartitions(*full_order)
     ranked = cut_lineage(ranked.withColumn("_part", F.spark_partition_id()))
-    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    sizes = ranked.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", *groups, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    if not groups:
+        offsets = F.broadcast(offsets)
+    local = F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order))
     return (
-        ranked.join(F.broadcast(offsets), "_part")
+        ranked.join(offsets, ["_part", *groups])
         .withColumn(name, (F.col("_offset") + local).cast("int"))
         .drop("_part", "_offset")
     )

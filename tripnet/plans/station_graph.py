@@ -32,7 +32,7 @@ from tripnet.functions.formatting import (
 from tripnet.operators import graph as G
 from tripnet.operators import trips as T
 from tripnet.operators.pagerank import normalize_ranks, pagerank
-from tripnet.operators.rankings import RECORD_TIES, ranking_order, top_k, top_records
+from tripnet.operators.rankings import RECORD_TIES, number_rows, ranking_order, top_records
 from tripnet.sources.exports import write_kinds, write_ranking_lines
 
 
@@ -214,26 +214,51 @@ class StationGraph:
         ranked = ranking if ranking is not None else self.top_pagerank(None)
         return ranked.select("position", export_line(_label(), F.col("score")).alias("line"))
 
+    def _export_lines(self, parts) -> DataFrame:
+        """(kind, position, line) of full rankings, all kinds numbered in one pass.
+
+        Each part is (kind, per-station metric frame, metric column, text of
+        the value from the metric column).  Every station record gets one
+        line, ``name,latitude,longitude,value``, ordered by the metric within
+        its kind, best first.
+        """
+        frames = []
+        for kind, metric_frame, metric, text in parts:
+            joined = metric_frame.select("station_id", metric).join(self.records, "station_id")
+            frames.append(joined.select(
+                F.lit(kind).alias("kind"), *RECORD_TIES,
+                F.col(metric).cast("double").alias("_metric"),
+                export_line(_label(), text(F.col(metric))).alias("line"),
+            ))
+        union = frames[0]
+        for frame in frames[1:]:
+            union = union.unionByName(frame)
+        numbered = number_rows(union, ranking_order("_metric"), partition_by=("kind",))
+        return numbered.select("kind", "position", "line")
+
     def degree_export_lines(self) -> DataFrame:
         """(kind, position, line): full in- and out-degree rankings, ``name,lat,lon,degree``."""
-        def part(kind, metric, degrees):
-            joined = degrees.join(self.records, "station_id")
-            ranked = top_k(joined, ranking_order(metric), None)
-            return ranked.select(F.lit(kind).alias("kind"), "position", export_line(_label(), F.col(metric)).alias("line"))
+        def as_text(c):
+            return c.cast("string")
 
-        return part("in", "in_degree", self.in_degrees()).unionByName(part("out", "out_degree", self.out_degrees()))
+        return self._export_lines([
+            ("in", self.in_degrees(), "in_degree", as_text),
+            ("out", self.out_degrees(), "out_degree", as_text),
+        ])
 
     def cubed_ratio_export_lines(self) -> DataFrame:
-        """(kind, position, line): full sink and source rankings with the ratio cubed."""
-        ratios = self.degree_ratios()
+        """(kind, position, line): full sink and source rankings with the ratio cubed.
 
-        def part(kind, metric):
-            joined = ratios.select("station_id", metric).join(self.records, "station_id")
-            ranked = top_k(joined, ranking_order(metric), None)
-            r = F.col(metric)
-            return ranked.select(F.lit(kind).alias("kind"), "position", export_line(_label(), double_text(r * r * r)).alias("line"))
+        Records are ordered by the ratio itself; only the printed value is cubed.
+        """
+        def cube_text(r):
+            return double_text(r * r * r)
 
-        return part("sink", "in_out_ratio").unionByName(part("source", "out_in_ratio"))
+        ratios = self.degree_ratios()
+        return self._export_lines([
+            ("sink", ratios, "in_out_ratio", cube_text),
+            ("source", ratios, "out_in_ratio", cube_text),
+        ])
 
     # Exports --------------------------------------------------------------
 
