@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripnet.checkpoints import cut_lineage
 from tripnet.llm.labelled import held_out
+from tripnet.llm.near_duplicates import near_duplicates
 from tripnet.llm.quality_neighbours import neighbour_score
 from tripnet.llm.quality_votes import base_failed, good_probability, text_measures, votes
 from tripnet.llm.sequence_packing import pack_pieces, token_pieces
@@ -27,6 +28,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def duplicate_groups(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, kept)``: every document with its group of near copies, by four-word shingles."""
+    return near_duplicates(read_table(spark, table_dir, "documents"), width=4)
+
+
 def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(doc_id, held_out, score, predicted)``: quality of every document by its labelled neighbours."""
     documents, labels = (read_table(spark, table_dir, t) for t in ("documents", "labels"))
