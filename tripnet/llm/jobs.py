@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tripnet.checkpoints import cut_lineage
 from tripnet.llm.labelled import held_out
 from tripnet.llm.near_duplicates import near_duplicates
+from tripnet.llm.page_text import extract_text
 from tripnet.llm.quality_neighbours import neighbour_score
 from tripnet.llm.quality_votes import base_failed, good_probability, text_measures, votes
 from tripnet.llm.sequence_packing import pack_pieces, token_pieces
 from tripnet.llm.source_mixing import mix_sources
 from tripnet.llm.toxicity import fit_toxicity, with_toxicity
 from tripnet.llm.url_reputation import Rule, judge_urls
+from tripnet.llm.vector_search import nearest_vectors
 from tripnet.sources.tables import read_table
 
 URL_RULES = [Rule("block", "net/"), Rule("allow", "example.net/en/"), Rule("block", "example.com/de/"), Rule("allow", "org/fr/")]
@@ -40,6 +42,17 @@ def quality_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def page_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``(page_id, url, text, n_chars)``: the main text of every page."""
+    texts = extract_text(read_table(spark, table_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``(query_id, rank, vec_id, score)``: the 20 nearest vectors of every vector whose id is divisible by 20."""
+    return nearest_vectors(read_table(spark, table_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def toxicity_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(doc_id, held_out, score, predicted)``: toxicity of every document by boosted trees."""
     documents, labels = (read_table(spark, table_dir, t) for t in ("documents", "labels"))
