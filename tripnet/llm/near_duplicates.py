@@ -207,13 +207,15 @@ def _across(open_documents: DataFrame, sets: DataFrame, percent: int) -> DataFra
         .withColumn("place", F.row_number().over(own.orderBy("found", "shingle")))
         .where(F.col("place") <= F.col("common") - needed + 1)
     )
-    rarest = cut_lineage(rarest.select("shingle", "doc_id", "component", "n"))
-    other = rarest.select("shingle", F.col("doc_id").alias("b"), F.col("component").alias("component_b"), F.col("n").alias("n_b"))
-    least, most = F.least("n", "n_b"), F.greatest("n", "n_b")
+    # What can still match from a shingle on, itself included.
+    left = F.col("common") - F.col("place") + 1
+    rarest = cut_lineage(rarest.select("shingle", "doc_id", "component", "n", left.alias("left")))
+    other = rarest.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n", "left")))
+    can_match = _enough(F.least("left", "left_b"), F.col("n"), F.col("n_b"), percent)
     return (
         rarest.join(other, "shingle")
-        .where((F.col("component") < F.col("component_b")) & _enough(least, least, most, percent))
-        .select(F.col("doc_id").alias("a"), "b")
+        .where((F.col("component") < F.col("component_b")) & can_match)
+        .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
     )
 
