@@ -5,7 +5,8 @@ triangle inequality, the largest difference between a query's and a
 candidate's distances to one pivot bounds their own distance from below, and
 with their norms it bounds their inner product from above.  Candidates are
 evaluated in order of that bound until none left can reach the best found, so
-results are exact.
+results are exact whatever the pivots; how many candidates are skipped depends
+on how clustered the vectors are.
 
 Queries and candidates are dealt into blocks, and each task searches one
 block of candidates for one block of queries.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from tripnet.checkpoints import cut_lineage
 
 SAMPLE = 500
+RUN = 512
 
 
 def _matrix(vectors: pd.Series, width: int = 0) -> np.ndarray:
@@ -43,33 +45,27 @@ def choose_pivots(sample: np.ndarray, pivots: int) -> np.ndarray:
     return chosen
 
 
-def best_matches(
-    query: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, ids: np.ndarray, k: int
-) -> list[tuple[int, int]]:
-    """The ``k`` best ``(score, id)`` of a block, ties to the smaller id, given upper bounds of the scores."""
-    order, best, done, step = None, [], 0, 4 * k
-    while done < len(ids):
-        if order is None and len(ids) > step:
-            chunk = np.argpartition(-bounds, step)[:step]
-        else:
-            chunk = (np.arange(len(ids)) if order is None else order)[:step]
-        found = zip((vectors[chunk] @ query).tolist(), (-ids[chunk]).tolist(), strict=True)
-        best = sorted([*best, *found], reverse=True)[:k]
-        done += len(chunk)
-        if done >= len(ids) or (order is not None and len(order) <= step):
-            break
-        reach = best[-1][0] if len(best) == k else -np.inf
-        if order is None:
-            rest = np.ones(len(ids), dtype=bool)
-            rest[chunk] = False
-            rest = np.flatnonzero(rest & (bounds >= reach))
-            order, step = rest[np.argsort(-bounds[rest])], 1024
-        else:
-            order = order[step:]
-            order = order[: np.searchsorted(-bounds[order], -reach, side="right")]
-        if not len(order):
+def best_matches(query: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and ids of the ``k`` best vectors, ties to the smaller id, given upper bounds of the scores.
+
+    Runs of ``RUN`` neighbouring rows are evaluated together, best bound
+    first, until no run left can reach the k-th best score.
+    """
+    starts = np.arange(0, len(ids), RUN)
+    reach = np.maximum.reduceat(bounds, starts)
+    best, best_ids = np.empty(0), np.empty(0, dtype=ids.dtype)
+    for run in np.argsort(-reach):
+        lowest = best[-1] if len(best) == k else -np.inf
+        if reach[run] < lowest:
             break
-    return [(int(score), -int(negative)) for score, negative in best]
+        own = slice(starts[run], starts[run] + RUN)
+        scores = vectors[own] @ query
+        hits = np.flatnonzero(scores >= lowest)
+        if len(hits):
+            best, best_ids = np.append(best, scores[hits]), np.append(best_ids, ids[own][hits])
+            order = np.lexsort((best_ids, -best))[:k]
+            best, best_ids = best[order], best_ids[order]
+    return best, best_ids
 
 
 def nearest_vectors(
@@ -111,8 +107,11 @@ def nearest_vectors(
         found = []
         if len(asked) and len(there):
             width = max(max(map(len, asked["vector"])), max(map(len, there["vector"])))
-            vectors, ids = _matrix(there["vector"], width), there["vec_id"].to_numpy()
-            far, norms = _matrix(there["distances"]).T.copy(), (vectors**2).sum(axis=1)
+            # Candidates near the same pivot lie side by side, so runs of them share their bounds.
+            far = _matrix(there["distances"])
+            near = np.lexsort((far.min(axis=1), far.argmin(axis=1)))
+            vectors, ids, far = _matrix(there["vector"], width)[near], there["vec_id"].to_numpy()[near], far[near].T.copy()
+            norms = (vectors**2).sum(axis=1)
             asking = zip(asked["vec_id"], _matrix(asked["vector"], width), _matrix(asked["distances"]), strict=True)
             for query_id, query, distances in asking:
                 apart = np.abs(far[0] - distances[0])
@@ -120,9 +119,10 @@ def nearest_vectors(
                     np.maximum(apart, np.abs(own - distance), out=apart)
                 # Half a unit covers rounding: scores are whole numbers.
                 bounds = (norms + query @ query - apart**2) / 2 + 0.5
-                best = best_matches(query, vectors, np.where(ids == query_id, -np.inf, bounds), ids, k + 1)
-                found += [(query_id, vec_id, score) for score, vec_id in best if vec_id != query_id][:k]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+                scores, matches = best_matches(query, vectors, bounds, ids, k + 1)
+                others = np.flatnonzero(matches != query_id)[:k]
+                found.append(pd.DataFrame({"query_id": query_id, "vec_id": matches[others], "score": scores[others].astype("i8")}))
+        return pd.concat(found) if found else pd.DataFrame(columns=["query_id", "vec_id", "score"], dtype="i8")
 
     cells = queries.groupBy("query_block", "block").cogroup(candidates.groupBy("query_block", "block"))
     best = cells.applyInPandas(search, "query_id long, vec_id long, score long")
