@@ -37,8 +37,9 @@ RULES: dict[str, tuple[float, float]] = {
 
 BAD, GOOD, ABSTAIN = "b", "g", "-"
 
-# How often a rule votes each way on a good text.
-ON_GOOD = {BAD: 0.002, GOOD: 0.968, ABSTAIN: 0.03}
+# How often a rule votes "bad" on a good text, and at least on a bad one.
+FALSE_ALARMS = 0.002
+LEAST_FOUND = 0.05
 
 
 def repeated_word_count(words: Column) -> Column:
@@ -117,22 +118,30 @@ def votes() -> Column:
 def fit_votes(patterns: Mapping[str, int], rounds: int = 50) -> tuple[float, list[dict[str, float]]]:
     """Log-odds that a text is good: a base value, and what each rule's vote adds.
 
-    ``patterns`` counts the texts for each string of votes.  How rules vote
-    on good texts is given (``ON_GOOD``): without that anchor, the rounds
-    would settle on whichever kind of bad text is the most common and take
-    the others for good.  The rounds estimate how many texts are bad and how
-    often each rule finds them, starting from "any bad vote means bad".
+    ``patterns`` counts the texts for each string of votes.  The rounds
+    estimate how many texts are bad and how each rule votes on good and on
+    bad ones, starting from "any bad vote means bad".  Two anchors keep the
+    meaning of the classes, which would else drift to whatever kinds of text
+    are the most common: a bad vote falls on a good text as rarely as
+    ``FALSE_ALARMS`` says, and on a bad text at least as often as
+    ``LEAST_FOUND``.
     """
     good = {p: 0.1 if BAD in p else 0.9 for p in patterns}
-    total, base, weights = sum(patterns.values()), 0.0, [dict(ON_GOOD) for _ in RULES]
+    total, base, weights = sum(patterns.values()), 0.0, [{} for _ in RULES]
+
+    def shares(of: Mapping[str, float], k: int, bad_votes: float | None) -> dict[str, float]:
+        seen = {vote: 1 + sum(patterns[p] * x for p, x in of.items() if p[k] == vote) for vote in (BAD, GOOD, ABSTAIN)}
+        bad = seen[BAD] / sum(seen.values()) if bad_votes is None else bad_votes
+        bad, others = max(bad, LEAST_FOUND) if bad_votes is None else bad, seen[GOOD] + seen[ABSTAIN]
+        return {BAD: bad, GOOD: (1 - bad) * seen[GOOD] / others, ABSTAIN: (1 - bad) * seen[ABSTAIN] / others}
+
     for _ in range(rounds):
-        bad = {p: n * (1 - good[p]) for p, n in patterns.items()}
-        n_bad = sum(bad.values())
+        poor = {p: 1 - x for p, x in good.items()}
+        n_bad = sum(patterns[p] * x for p, x in poor.items())
         base = math.log((total - n_bad + 1) / (n_bad + 1))
-        for k, weight in enumerate(weights):
-            for vote, usual in ON_GOOD.items():
-                on_bad = (sum(n for p, n in bad.items() if p[k] == vote) + 1) / (n_bad + len(ON_GOOD))
-                weight[vote] = math.log(usual / on_bad)
+        for k in range(len(RULES)):
+            on_good, on_bad = shares(good, k, FALSE_ALARMS), shares(poor, k, None)
+            weights[k] = {vote: math.log(on_good[vote] / on_bad[vote]) for vote in on_good}
         for p in patterns:
             odds = base + sum(weight[vote] for weight, vote in zip(weights, p, strict=True))
             good[p] = 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
