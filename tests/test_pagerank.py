@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from conftest import EIGHT_TRIPS, trips_frame
+from conftest import EIGHT_TRIPS, assert_same_rows, trips_frame
+from tripnet.operators import pagerank as pagerank_module
 from tripnet.operators import trips as T
 from tripnet.operators.pagerank import pagerank
 from tripnet.plans.station_graph import StationGraph
@@ -78,3 +79,25 @@ def test_trips_with_bad_ids_are_left_out(spark):
     rows = EIGHT_TRIPS + [("1", "a", "b", "NULL", "x", "1", "1", "1", "Alder", "37.1", "-122.1", "9", "x")]
     graph = StationGraph(trips_frame(spark, rows))
     assert graph.pagerank().count() == 5
+
+
+def test_rounds_leave_the_edges_in_place(spark, monkeypatch):
+    """With several partitions and no broadcast, a round shuffles deltas only, and ranks stay the same."""
+    routes = spark.range(400).selectExpr("int(id % 20) as src", "int((id * 7 + id % 20) % 23) as dst").distinct()
+    plans, one_round = [], pagerank_module._next_delta
+
+    def watched(*args):
+        found = one_round(*args)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    expected = pagerank_module.pagerank(routes).collect()
+    monkeypatch.setattr(pagerank_module, "_next_delta", watched)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = pagerank_module.pagerank(routes, edges_per_partition=50).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(src" not in plans[0] and "SortMergeJoin" in plans[0]
+    assert_same_rows(found, expected)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripnet.checkpoints import cut_lineage
 from tripnet.operators.rankings import top_k
 
 
@@ -49,11 +50,10 @@ def top_bikes(trips: DataFrame, k: int | None = 30) -> DataFrame:
 def maintenance_candidates(trips: DataFrame, k: int | None = 30) -> DataFrame:
     """Top bikes with the fleet size on every row.
 
-    Both come from the same per-bike aggregation: the fleet size is its row
-    count, attached as a scalar subquery, which lets Spark reuse the
-    aggregation's shuffle rather than read the trips twice.
+    Trips are read once: the counts per bike are written to the checkpoint
+    folder, and both the ranking and the fleet size come from there.
     """
-    per_bike = trips_per_bike(trips)
+    per_bike = cut_lineage(trips_per_bike(trips))
     n_bikes = per_bike.agg(F.count(F.lit(1))).scalar()
     ranked = top_k(per_bike, bike_order(), k)
     return ranked.select("position", "bike_id", "n_trips", n_bikes.alias("n_bikes"))

@@ -17,10 +17,9 @@ out-routes passes nothing on, so ranks sum to less than the vertex count.
 
 Each round joins the vertices that send (delta above ``tol``) with the edge
 shares and sums what each destination receives.  That aggregation combines
-map-side, so a hub station sends one partial sum per task, and it is the
-round's only shuffle; adaptive execution broadcasts the smaller side of the
-join when its runtime size check allows.  The edge shares are
-hash-partitioned by source and checkpointed once.  Rounds run in blocks of
+map-side, so a hub station sends one partial sum per task.  The edge shares
+are hash-partitioned by source and checkpointed once; rounds read them where
+they are and move only deltas, at most one row per vertex.  Rounds run in blocks of
 ``rounds_per_checkpoint``: each round's deltas are persisted so the next
 round reads them instead of recomputing the chain, and at the end of a block
 its deltas are checkpointed together into the shared checkpoint folder.
@@ -112,16 +111,28 @@ def pagerank(
     counted = Observation()
     shares = cut_lineage(edge_shares(routes).observe(counted, F.count(F.lit(1)).alias("n")))
     partitions = max(1, -(-counted.get["n"] // edges_per_partition))
+    # Adaptive execution would forget how the written shares are partitioned,
+    # so that every round shuffled them again, and would re-plan each of the
+    # rounds' short stages.
+    with _session_setting(routes.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return _partitioned_ranks(shares, partitions, tol, reset_prob, normalize, max_rounds, rounds_per_checkpoint, fold_every)
+
+
+def _partitioned_ranks(
+    shares: DataFrame,
+    partitions: int,
+    tol: float,
+    reset_prob: float,
+    normalize: bool,
+    max_rounds: int,
+    rounds_per_checkpoint: int,
+    fold_every: int,
+) -> DataFrame:
     shares = cut_lineage(shares.repartition(partitions, "src"))
     vertices = shares.select(F.explode(F.array("src", "dst")).alias("id")).distinct().coalesce(partitions)
     delta = cut_lineage(vertices.select("id", F.lit(float(reset_prob)).alias("delta")))
     damping = 1.0 - reset_prob
-    # A graph whose shares fit one partition gains nothing from adaptive
-    # re-planning between the rounds' tiny stages, only its per-stage cost;
-    # larger graphs keep it for runtime join choice and skew handling.
-    adaptive = "true" if partitions > 1 else "false"
-    with _session_setting(routes.sparkSession, "spark.sql.adaptive.enabled", adaptive):
-        ranks = _run_rounds(delta, shares, tol, damping, partitions, max_rounds, rounds_per_checkpoint, fold_every)
+    ranks = _run_rounds(delta, shares, tol, damping, partitions, max_rounds, rounds_per_checkpoint, fold_every)
     result = ranks.select(F.col("id").alias("station_id"), F.col("delta").alias("rank"))
     return normalize_ranks(result) if normalize else result
 
