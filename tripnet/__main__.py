@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("spool")
     p.add_argument("landing")
     p.add_argument("checkpoint")
-    p.add_argument("--max-files-per-trigger", type=int, default=1)
+    p.add_argument("--max-files-per-trigger", type=int, default=FILES_PER_BATCH)
     p.add_argument("--archive", default=None)
     args = parser.parse_args(argv)
 
