@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 from tripnet.operators import trips as T
 from tripnet.plans import reports
 from tripnet.sources.trip_files import read_trips_csv
-from tripnet.streaming.spool import ingest_spool, landed_lines
+from tripnet.streaming.spool import FILES_PER_BATCH, ingest_spool, landed_lines
 
 
 def _print_lines(rows) -> None:
