@@ -4,8 +4,10 @@ Features are densities: of insults, from a short public list and from word
 beginnings that labelled toxic texts use far more than others; of second
 persons next to insults; of capitals, exclamation and question marks; and of
 disguised words such as ``id1ot``.  Learnt word beginnings cover languages
-that no list covers.  They are learnt out of fold: a training text is
-described by beginnings found in other texts, as an unseen text will be.
+that no list covers; they have any of several lengths, since what insults of a
+language have in common may be a short stem or a long one.  They are learnt
+out of fold: a training text is described by beginnings found in other texts,
+as an unseen text will be.
 
 Training uses a bounded labelled sample.  Scores are calibrated by isotonic
 regression on texts the trees haven't seen.
@@ -33,15 +35,20 @@ INSULTS = frozenset("clown disgusting dumb fool garbage idiot jerk loser moron p
 SECOND_PERSONS = frozenset("you your yours yourself u ur tu te ti toi ton vous votre du dich dir dein deine ihr euch vosotros usted ustedes".split())
 DISGUISES = str.maketrans("013457@$", "oieastas")
 
-BEGINNING = 5
+SHORTEST, LONGEST = 4, 9  # letters of a learnt beginning
 FOLDS = 3
-MOST_BEGINNINGS = 2000
+MOST_BEGINNINGS = 10_000  # candidates that reach the driver, the most telling first
 
 LETTERS = re.compile(r"[^\W\d_]+")
 CAPITALS = re.compile(r"[A-Z]")
 DISGUISED = re.compile(r"[^\W\d_][0134579@$*.\-_][^\W\d_][^\s]*")
 
 
+def word_weight(word: str, beginnings: dict[str, float]) -> float:
+    """The largest weight of a learnt beginning that the word has; 0 without one."""
+    return max((beginnings.get(word[:n], 0.0) for n in range(SHORTEST, min(len(word), LONGEST) + 1)), default=0.0)
+
+
 def describe(text: str, beginnings: dict[str, float]) -> list[float]:
     """Features of one text; all 0 without words.
 
@@ -50,9 +57,10 @@ def describe(text: str, beginnings: dict[str, float]) -> list[float]:
     words = LETTERS.findall(text.lower())
     if not words:
         return [0.0] * 9
+    weights = {w: word_weight(w, beginnings) for w in set(words)}
     listed = [i for i, w in enumerate(words) if w in INSULTS]
-    learnt = [i for i, w in enumerate(words) if w[:BEGINNING] in beginnings]
-    weight = sum(beginnings[words[i][:BEGINNING]] for i in learnt)
+    learnt = [i for i, w in enumerate(words) if weights[w]]
+    weight = sum(weights[words[i]] for i in learnt)
     hits = sorted({*listed, *learnt})
     aimed = sum(not SECOND_PERSONS.isdisjoint(words[max(0, i - 4) : i + 5]) for i in hits)
     crowded = max((bisect_left(hits, i + 40) - k for k, i in enumerate(hits)), default=0)
@@ -62,7 +70,7 @@ def describe(text: str, beginnings: dict[str, float]) -> list[float]:
         len(listed) / len(words),
         weight / len(words),
         weight,
-        float(len(listed) + sum(w in INSULTS or w[:BEGINNING] in beginnings for w in plain)),
+        float(len(listed) + sum(w in INSULTS or word_weight(w, beginnings) > 0 for w in plain)),
         float(crowded),
         aimed / len(words),
         len(CAPITALS.findall(text)) / len(text),
@@ -112,8 +120,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     sizes = {(r["fold"], r["label"]): r["count"] for r in sample.groupBy("fold", "label").count().collect()}
     toxic, total = sum(n for (_, label), n in sizes.items() if label == 1), sum(sizes.values())
     rate = toxic / total if total else 0.0
-    words = F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{{BEGINNING},}}"), F.lit(0))
-    used = F.array_distinct(F.transform(words, lambda w: F.substring(w, 1, BEGINNING)))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{{SHORTEST},}}"), F.lit(0)))
+    lengths = F.array(*map(F.lit, range(SHORTEST, LONGEST + 1)))
+    starts = F.transform(words, lambda w: F.transform(F.filter(lengths, lambda n: n <= F.length(w)), lambda n: F.substring(w, F.lit(1), n)))
+    used = F.array_distinct(F.flatten(starts))
     split = {f"n{x}{f}": F.count(F.when((F.col("label") == x) & (F.col("fold") == f), 1)) for x in (0, 1) for f in range(FOLDS)}
     counts = sample.select("label", "fold", F.explode(used).alias("beginning")).groupBy("beginning").agg(*(c.alias(n) for n, c in split.items()))
     in_toxic = sum((F.col(f"n1{f}") for f in range(FOLDS)), F.lit(0))
