@@ -18,7 +18,7 @@ def test_graph_size_laws(spark, name):
     summary = jobs.graph_summary(spark, d).first()
     assert summary.n_vertices <= summary.n_station_records
     assert summary.n_edges == summary.n_routes == jobs.routes(spark, d).count()
-    good = jobs.cast_station_ids(spark, d).count()
+    good = jobs.readable_trips(spark, d).count()
     assert summary.n_edges <= good
     in_total = jobs.in_degrees(spark, d).agg(F.sum("in_degree")).first()[0]
     out_total = jobs.out_degrees(spark, d).agg(F.sum("out_degree")).first()[0]
@@ -29,7 +29,7 @@ def test_graph_size_laws(spark, name):
 def test_rows_are_partitioned_by_id_readability(spark, name):
     d = table_set(name)
     total = jobs.trip_count(spark, d).first().n_trips
-    assert jobs.cast_station_ids(spark, d).count() + jobs.quarantine_bad_station_ids(spark, d).count() == total
+    assert jobs.readable_trips(spark, d).count() + jobs.quarantine_bad_station_ids(spark, d).count() == total
     events = jobs.station_events(spark, d)
     assert events.count() == 2 * total
     assert events.where(F.col("status") == "start").count() == total

@@ -53,6 +53,16 @@ def test_matches_brute_force_on_random_graphs(spark, seed):
     assert got == pytest.approx(brute_force_pagerank(edges), rel=1e-12)
 
 
+def test_weights_direct_rank_along_busy_routes(spark):
+    counts = {(1, 2): 9, (1, 3): 1, (2, 1): 1, (3, 1): 1, (4, 3): 2, (4, 2): 1}
+    routes = spark.createDataFrame([(*edge, n) for edge, n in counts.items()], "src int, dst int, n_trips long")
+    got = {r.station_id: r.rank for r in pagerank(routes, weight="n_trips").collect()}
+    # A route of n trips weighs as much as n equal routes.
+    assert got == pytest.approx(brute_force_pagerank([edge for edge, n in counts.items() for _ in range(n)]), rel=1e-9)
+    plain = {r.station_id: r.rank for r in pagerank(routes).collect()}
+    assert got[2] > 2 * got[3] and plain[2] == pytest.approx(plain[3])
+
+
 def test_laws(spark, eight_trips):
     routes = T.routes(T.good_trips(eight_trips))
     ranks = pagerank(routes).collect()

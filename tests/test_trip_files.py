@@ -130,8 +130,8 @@ def test_pagerank_report_exports_whole_ranking(spark, scratch):
             "Alder,37.1,-122.1,80", "Birch,37.2,-122.2,67", "Birch Plaza,37.2,-122.2,67",
             "Cedar, North,37.3,-122.3,43", "Dock,null,null,43", "Elm,37.5,-122.5,15",
         ]
-    with pytest.raises(PySparkException):
-        reports.station_pagerank_report(spark, folder, export)
+    with pytest.raises(FileExistsError, match="ranking"):
+        reports.station_pagerank_report(spark, os.path.join(scratch, "not read"), export)
 
 
 def test_degree_report_lines_and_counts(spark, scratch):

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -121,3 +123,13 @@ def test_keyed_sample_ignores_the_partitioning(spark):
     other = T.sample_trips(trips.repartition(7), 0.1, seed=42, key="duration_sec")
     assert sorted(one.collect()) == sorted(other.collect())
     assert abs(one.count() - 400) <= 5 * (0.09 * 4000) ** 0.5 + 1
+
+
+def test_quarantine_table_and_passed_on_trips_hold_every_row(spark, scratch):
+    trips = trips_frame(spark, EIGHT_TRIPS + BAD_ID_TRIPS + BAD_ID_TRIPS[:1])
+    path = os.path.join(scratch, "quarantine")
+    passed = T.quarantine_bad_trips(trips, path)
+    assert passed.schema["start_station_id"].dataType.simpleString() == "int" and passed.count() == len(EIGHT_TRIPS)
+    assert_same_rows(spark.read.parquet(path).drop("bad_side").collect(), BAD_ID_TRIPS + BAD_ID_TRIPS[:1])
+    with pytest.raises(PySparkException):
+        T.quarantine_bad_trips(trips, path)

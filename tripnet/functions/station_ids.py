@@ -29,8 +29,3 @@ def station_id_value(text: Column | str) -> Column:
     trimmed = F.trim(F.col(text) if isinstance(text, str) else text)
     whole = F.regexp_extract(trimmed, ID_TEXT_PATTERN, 1).try_cast("bigint")
     return F.when(whole.between(INT32_MIN, INT32_MAX), whole.cast("int"))
-
-
-def is_readable_station_id(text: Column | str) -> Column:
-    """True when the text reads as a station id, false otherwise (never null)."""
-    return station_id_value(text).isNotNull()

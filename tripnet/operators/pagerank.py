@@ -15,6 +15,9 @@ A vertex without in-routes therefore ranks ``reset_prob``, and one without
 out-routes passes nothing on, so ranks sum to less than the vertex count.
 ``normalize=True`` rescales the ranks to sum to the vertex count.
 
+With a ``weight`` column a vertex sends along each route in proportion to the
+route's weight instead of ``delta / out_degree``.
+
 Each round joins the vertices that send (delta above ``tol``) with the edge
 shares and sums what each destination receives.  That aggregation combines
 map-side, so a hub station sends one partial sum per task.  The edge shares
@@ -45,11 +48,11 @@ class PageRankDidNotConverge(RuntimeError):
     """Raised when the rounds exceed ``max_rounds`` with deltas still above ``tol``."""
 
 
-def edge_shares(routes: DataFrame) -> DataFrame:
-    """(src, dst, share): each route with 1 / out-degree of its source."""
-    edges = routes.select("src", "dst")
-    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    return edges.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share"))
+def edge_shares(routes: DataFrame, weight: str | None = None) -> DataFrame:
+    """(src, dst, share): each route's part of what leaves its source, by ``weight`` or in equal parts."""
+    edges = routes.select("src", "dst", (F.lit(1.0) if weight is None else F.col(weight).cast("double")).alias("weight"))
+    out = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    return edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("share"))
 
 
 @contextmanager
@@ -99,9 +102,12 @@ def pagerank(
     rounds_per_checkpoint: int = 8,
     fold_every: int = 4,
     edges_per_partition: int = 2_000_000,
+    weight: str | None = None,
 ) -> DataFrame:
     """(station_id, rank) for every route endpoint.
 
+    ``weight`` names a column of positive route weights, such as trip counts.
+
     The edge shares are spread over one partition per ``edges_per_partition``
     edges, and each round's aggregate is coalesced to the same count, so a
     round runs as many tasks as the graph needs: one for a city's few
@@ -109,7 +115,7 @@ def pagerank(
     one row per vertex, never more rows than there are edges.)
     """
     counted = Observation()
-    shares = cut_lineage(edge_shares(routes).observe(counted, F.count(F.lit(1)).alias("n")))
+    shares = cut_lineage(edge_shares(routes, weight).observe(counted, F.count(F.lit(1)).alias("n")))
     partitions = max(1, -(-counted.get["n"] // edges_per_partition))
     # Adaptive execution would forget how the written shares are partitioned,
     # so that every round shuffled them again, and would re-plan each of the

@@ -82,6 +82,16 @@ def quarantined_trips(trips: DataFrame) -> DataFrame:
     return trips.withColumn("bad_side", side).where(F.col("bad_side").isNotNull())
 
 
+def quarantine_bad_trips(trips: DataFrame, path: str) -> DataFrame:
+    """Write the trips with an unreadable station id to a table; return the rest, ids as ints.
+
+    The Parquet table at ``path`` holds the rows of ``quarantined_trips``.  An
+    existing path is an error.
+    """
+    quarantined_trips(trips).write.mode("errorifexists").parquet(path)
+    return cast_station_ids(trips, "drop")
+
+
 def sample_trips(
     trips: DataFrame, fraction: float = 0.1, seed: int | None = None, key: str | None = None
 ) -> DataFrame:
@@ -165,10 +175,11 @@ def graph_facts(trips: DataFrame, coordinates: bool = True) -> DataFrame:
     ``trips`` holds ids as text.  Every row contributes a ``row`` fact; rows
     whose ids read also contribute two ``record`` facts (id, name, latitude,
     longitude; or id and name without coordinates), two ``vertex`` facts and
-    one ``edge`` fact (src, dst).  Ids are parsed once in a projection before
-    the facts are generated.  One aggregation over (kind, key) deduplicates
-    them with a map-side combine, so the single hot ``row`` key never travels
-    more than once per map task; ``c`` counts the rows behind each fact.
+    one ``edge`` fact (src, dst).  Trips are first counted by their pair of
+    records, and only those few pairs are turned into facts; rows with a bad
+    id all count for one pair.  Both aggregations combine map-side, so no hot
+    key travels more than once per map task; ``c`` counts the rows behind
+    each fact.
 
     Columns: kind, a (station id or src), b (dst), name, lat, lon, c.
     """
@@ -179,6 +190,9 @@ def graph_facts(trips: DataFrame, coordinates: bool = True) -> DataFrame:
     )
     s_id, e_id = F.col("_s"), F.col("_e")
     good = s_id.isNotNull() & e_id.isNotNull()
+    width = 4 if coordinates else 2
+    keys = ["_s", "_e", *START_FIELDS[1:width], *END_FIELDS[1:width]]
+    pairs = parsed.select(*[F.when(good, F.col(k)).alias(k) for k in keys]).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     null_int = F.lit(None).cast("int")
     null_str = F.lit(None).cast("string")
 
@@ -198,8 +212,8 @@ def graph_facts(trips: DataFrame, coordinates: bool = True) -> DataFrame:
         fact("vertex", s_id), fact("vertex", e_id), fact("edge", s_id, e_id),
     ]
     all_facts = F.array(fact("row"), *[F.when(good, f) for f in per_good_row])
-    keyed = parsed.select(F.inline(all_facts)).where(F.col("kind").isNotNull())
-    return keyed.groupBy("kind", "a", "b", "name", "lat", "lon").agg(F.count(F.lit(1)).alias("c"))
+    keyed = pairs.select("_n", F.inline(all_facts)).where(F.col("kind").isNotNull())
+    return keyed.groupBy("kind", "a", "b", "name", "lat", "lon").agg(F.sum("_n").alias("c"))
 
 
 def counts_of_facts(facts: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each job takes a ``SparkSession`` and the folder that holds the tables
 (``trip_rows.parquet``, ``station_records.parquet``, ...) and returns a lazy
-DataFrame; nothing runs until the caller acts on it, except PageRank, whose
-rounds run when the ranks are first needed.  Graph results use the good
+DataFrame.  Most run nothing until the caller acts on it.  Rankings of station
+records read the trips at once, a single time, and PageRank runs its rounds.  Graph results use the good
 trips only (both station ids readable); counts of rows and bikes use every
 row.
 """
@@ -16,6 +16,7 @@ from tripnet.checkpoints import new_output_dir
 from tripnet.operators import fleet
 from tripnet.operators import graph as G
 from tripnet.operators import trips as T
+from tripnet.operators.pagerank import pagerank
 from tripnet.plans.station_graph import StationGraph
 from tripnet.sources.tables import published_stations, trip_rows
 
@@ -36,17 +37,25 @@ def trip_count(spark: SparkSession, table_dir: str) -> DataFrame:
     return T.trip_count(trip_rows(spark, table_dir))
 
 
-def cast_station_ids(spark: SparkSession, table_dir: str, on_bad_id: str = "drop") -> DataFrame:
-    """Trips with integer station ids; unreadable ids are dropped here.
+def cast_station_ids(spark: SparkSession, table_dir: str, on_bad_id: str = "error") -> DataFrame:
+    """Trips with integer station ids, failing on the first unreadable one and naming it.
 
-    ``on_bad_id="error"`` makes the job fail on the first unreadable id
-    instead, naming it.
+    ``on_bad_id="drop"`` leaves out trips with an unreadable id instead.
     """
     return T.cast_station_ids(trip_rows(spark, table_dir), on_bad_id)
 
 
+def readable_trips(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Trips whose two station ids read, with integer ids."""
+    return cast_station_ids(spark, table_dir, "drop")
+
+
 def quarantine_bad_station_ids(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Trips with an unreadable station id, verbatim, with the failing side."""
+    """Trips with an unreadable station id, verbatim, with the failing side.
+
+    ``operators.trips.quarantine_bad_trips`` writes them to a table of their
+    own and passes the other trips on.
+    """
     return T.quarantined_trips(trip_rows(spark, table_dir))
 
 
@@ -134,29 +143,34 @@ def station_pagerank_normalized(spark: SparkSession, table_dir: str) -> DataFram
     return _graph(spark, table_dir).pagerank_normalized()
 
 
+def weighted_station_pagerank(spark: SparkSession, table_dir: str) -> DataFrame:
+    """PageRank by traffic: each station passes its rank on in proportion to the trips of its routes."""
+    return pagerank(route_trip_counts(spark, table_dir), weight="n_trips")
+
+
 def top_inbound(spark: SparkSession, table_dir: str, k: int | None = 10) -> DataFrame:
     """Station records reached from the most distinct origins."""
-    return _graph(spark, table_dir).top_inbound(k)
+    return _graph(spark, table_dir).cache_inputs().top_inbound(k)
 
 
 def top_outbound(spark: SparkSession, table_dir: str, k: int | None = 10) -> DataFrame:
     """Station records whose trips reach the most distinct destinations."""
-    return _graph(spark, table_dir).top_outbound(k)
+    return _graph(spark, table_dir).cache_inputs().top_outbound(k)
 
 
 def top_sinks(spark: SparkSession, table_dir: str, k: int | None = 10) -> DataFrame:
     """Station records with the highest in/out degree ratio."""
-    return _graph(spark, table_dir).top_sinks(k)
+    return _graph(spark, table_dir).cache_inputs().top_sinks(k)
 
 
 def top_sources(spark: SparkSession, table_dir: str, k: int | None = 10) -> DataFrame:
     """Station records with the highest out/in degree ratio."""
-    return _graph(spark, table_dir).top_sources(k)
+    return _graph(spark, table_dir).cache_inputs().top_sources(k)
 
 
 def top_pagerank(spark: SparkSession, table_dir: str, k: int | None = 10) -> DataFrame:
     """Station records with the highest raw PageRank, with the integer score."""
-    return _graph(spark, table_dir).top_pagerank(k)
+    return _graph(spark, table_dir).cache_inputs().top_pagerank(k)
 
 
 # Fleet -------------------------------------------------------------------------

@@ -260,7 +260,7 @@ EXPORT_CUBED_RATIOS_SQL = (
 # Job name -> reference SQL, for the jobs of ``tripnet.plans.jobs``.
 REFERENCE_SQL = {
     "trip_count": TRIP_COUNT_SQL,
-    "cast_station_ids": CAST_STATION_IDS_SQL,
+    "readable_trips": CAST_STATION_IDS_SQL,
     "quarantine_bad_station_ids": QUARANTINE_BAD_STATION_IDS_SQL,
     "station_events": STATION_EVENTS_SQL,
     "origin_records": ORIGIN_RECORDS_SQL,

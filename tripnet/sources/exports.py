@@ -28,6 +28,13 @@ EVENT_CSV_OPTIONS = {
 }
 
 
+def require_new_path(spark: SparkSession, path: str) -> None:
+    """Fail at once if an output path exists, rather than after the work of a job."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
+        raise FileExistsError(f"output path exists: {path}")
+
+
 def write_ranking_lines(lines: DataFrame, path: str) -> None:
     """Write ``(position, line)`` rows as one text file, in position order."""
     ordered = lines.select("position", "line").repartition(1).sortWithinPartitions("position")

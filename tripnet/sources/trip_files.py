@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripnet.checkpoints import cut_lineage
 from tripnet.schema import TRIP_FIELDS, trip_schema_ddl
 
 TRIP_CSV_OPTIONS = {
@@ -58,14 +59,14 @@ def read_trips_positional(spark: SparkSession, path: str, multi_line: bool = Fal
     )
 
 
-def file_first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line)``: the first line of every file under ``path``.
+def file_first_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """``(file_name, line)``: the first line of every file under the paths, at any depth.
 
     The text source reads each file split in order, so within a split that
     starts at byte 0 the line with the smallest row id is the file's first.
     One aggregation keeps just that line per file.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.option("recursiveFileLookup", "true").text(list(paths)).select(
         F.col("value"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
@@ -80,16 +81,22 @@ def file_first_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_trip_lines(lines: DataFrame, header_lines: DataFrame, value_column: str = "value") -> DataFrame:
+def parse_trip_lines(
+    lines: DataFrame, header_lines: DataFrame, value_column: str = "value", most_broadcast: int = 32 << 20
+) -> DataFrame:
     """Trip rows from CSV text lines, as the twelve positional text fields.
 
     Lines equal to any of ``header_lines.line`` and empty lines are dropped;
     the rest parse as CSV (quoted fields, doubled quotes), short lines padded
-    with nulls, later fields ignored, empty fields null.  The header set has
-    one row per distinct header text; the anti-join with it is broadcast when
-    adaptive execution finds it small.
+    with nulls, later fields ignored, empty fields null.
+
+    The distinct header texts are found at once.  Up to ``most_broadcast``
+    characters of them are broadcast, so that lines stay where they are;
+    beyond that, lines and headers are joined by a shuffle.
     """
-    headers = header_lines.select(F.col("line").alias("_header")).distinct()
+    headers = cut_lineage(header_lines.select(F.col("line").alias("_header")).distinct())
+    if (headers.agg(F.sum(F.length("_header"))).first()[0] or 0) <= most_broadcast:
+        headers = F.broadcast(headers)
     text = lines.select(F.col(value_column).alias("_line"))
     data = text.where(F.col("_line") != "").join(headers, F.col("_line") == F.col("_header"), "left_anti")
     options = {"quote": '"', "escape": '"', "nullValue": "", "mode": "PERMISSIVE"}
