@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripnet.llm import jobs
 from tripnet.llm.tool_calls import Parameter, link_tool_calls
-from tripnet.llm.toxicity import fit_toxicity, with_toxicity
+from tripnet.llm.toxicity import fit_toxicity, with_toxicity, word_weight
 from tripnet.llm.url_reputation import judge_urls
 from tripnet.llm.vector_search import nearest_vectors
 
@@ -76,3 +76,17 @@ def test_toxicity_without_labels(spark):
     documents = spark.createDataFrame([(1, None), (2, "you fool")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r["toxicity"] for r in with_toxicity(documents, fit_toxicity(documents, labels)).collect()] == [0.0, 0.0]
+
+
+def test_toxic_texts_are_found_in_every_language(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels, languages = (spark.read.parquet(f"{tables}/{t}.parquet").select("doc_id", c) for t, c in (("labels", "toxic"), ("documents", "lang")))
+    tested = jobs.toxicity_scores(spark, tables).where("held_out").join(labels, "doc_id").join(languages, "doc_id")
+    rates = tested.groupBy("lang", "toxic").agg(F.avg("predicted").alias("caught")).where("toxic is not null").collect()
+    assert len(rates) == 8
+    assert all(r["caught"] >= 0.8 if r["toxic"] else r["caught"] <= 0.01 for r in rates), rates
+
+
+def test_longest_and_shortest_beginnings_count():
+    weights = {"abcd": 2.0, "abcdefghi": 5.0}
+    assert [word_weight(w, weights) for w in ("abc", "abcd", "abcdx", "abcdefghijk", "")] == [0, 2, 2, 5, 0]
