@@ -12,7 +12,7 @@ from tripnet.llm.jobs import tokenizer_path
 from tripnet.llm.near_duplicates import near_duplicates
 from tripnet.llm.page_text import extract_text, main_text
 from tripnet.llm.quality_votes import fit_votes, text_measures
-from tripnet.llm.sequence_packing import pack_pieces, token_pieces
+from tripnet.llm.sequence_packing import pack_pieces, text_encoder, token_pieces
 from tripnet.llm.source_mixing import mix_sources, source_targets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -96,7 +96,6 @@ def test_packing_is_a_round_trip(documents):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     packed = pack_pieces(token_pieces(documents, tokenizer_path(), with_ids=True)).collect()
     for doc_id, text in TEXTS:
         own = sorted((r for r in packed if r["doc_id"] == doc_id), key=lambda r: r["piece"])
@@ -111,6 +110,18 @@ def test_packing_is_a_round_trip(documents):
     assert max(ends.values()) <= 2048
 
 
+def test_encoding_equals_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    tokenizer, encode = Tokenizer.from_file(tokenizer_path()), text_encoder(tokenizer_path())
+    # Made up for the test: end marks inside texts, every kind of white space, a very long run of it.
+    spaces = [c for c in map(chr, range(0x3001)) if c.isspace()]
+    odd = [f"a{c}b!{c}{d}c {c}{c}{d} 1{c}" for c in spaces for d in spaces]
+    for text in ["one <|endoftext|> two  <|endoftext|>", "<|endoftext|>", " " * 1_500_000, "x" * 50_000, *odd]:
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids, text[:40]
+    assert 50256 in encode("one <|endoftext|> two")
+
+
 def test_page_text(spark):
     page = """<html><head><title>T</title></head><body><nav><p>Menu</nav><div class="ad">Buy</div><article><h1>Head
       line</h1><p>One &amp; <b>two<br>three<p>Four<script>if (a < b) "</p>"</script></article><footer>&copy;</footer>"""

@@ -17,10 +17,10 @@ of executors.
 from __future__ import annotations
 
 import functools
-import json
+import re
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,27 +29,36 @@ from pyspark.sql import functions as F
 
 from tripnet.checkpoints import cut_lineage
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space and what follows it up to the next white space.  U+001C to U+001F are none to the tokenizer.
+STRETCH = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+LONGEST_KEPT = 40
 
 
 @functools.cache
-def byte_tokenizer(path: str):
-    """Encoder for a byte-level BPE vocabulary stored as a ``tokenizers`` JSON file.
+def text_encoder(path: str) -> Callable[[str], list[int]]:
+    """Function from a text to its ids, for a byte-level BPE vocabulary stored as a ``tokenizers`` JSON file.
 
-    ``tiktoken`` yields the same ids as ``tokenizers`` several times faster.
-    The file writes bytes as printable characters: those that are printable
-    stand for themselves, the others for code points from 256 up, in order.
+    The text of a special token, such as an end mark, gets that token's id.
+    Byte-level tokens never run on from other characters into white space, so
+    texts are encoded stretch by stretch, and the ids of short stretches are
+    kept for when they come again.
     """
-    import tiktoken
+    from tokenizers import Tokenizer
 
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(printable)]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    with open(path, encoding="utf-8") as file:
-        stored = json.load(file)
-    special = {token["content"] for token in stored["added_tokens"]}
-    ranks = {bytes(map(byte_of.get, t)): i for t, i in stored["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("stored", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    tokenizer = Tokenizer.from_file(path)
+
+    def encode(stretch: str) -> list[int]:
+        return tokenizer.encode(stretch, add_special_tokens=False).ids
+
+    kept = functools.lru_cache(maxsize=250_000)(encode)
+
+    def encode_text(text: str) -> list[int]:
+        ids: list[int] = []
+        for stretch in STRETCH.findall(text):
+            ids += kept(stretch) if len(stretch) <= LONGEST_KEPT else encode(stretch)
+        return ids
+
+    return encode_text
 
 
 def token_pieces(
@@ -66,7 +75,7 @@ def token_pieces(
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = byte_tokenizer(tokenizer_path).encode_ordinary
+        encode = text_encoder(tokenizer_path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
