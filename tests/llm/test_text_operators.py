@@ -131,3 +131,16 @@ def test_page_text(spark):
     site = [(i, "http://a.example/x", f"<div class=top>Site</div><div class=text><p>Story {i}</div>") for i in range(8)]
     rows = spark.createDataFrame([*site, (8, None, None), (9, "x", "")], "page_id long, url string, html string")
     assert {r["page_id"]: r["text"] for r in extract_text(rows).collect()} == {**{i: f"Story {i}" for i in range(8)}, 8: "", 9: ""}
+
+
+def test_style_tree_judges_articles_and_what_is_beside_them(spark):
+    # Made-up sites: a notice inside every article, a story beside teasers, one article on all pages.
+    notice = "<article><div class=cookie-notice>We set cookies</div><p>Story {}</article>"
+    teaser = "<div class=top>Site</div><div class=text><p>Story {}</div><article><p>Read more</article>"
+    same = "<div class=top>Site</div><article><p>One story</article>"
+    sites = [("a", notice), ("b", teaser), ("c", same)]
+    pages = [(8 * k + i, f"http://{host}.example/x", html.format(i)) for k, (host, html) in enumerate(sites) for i in range(8)]
+    found = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(8)] == [f"Story {i}" for i in range(8)]
+    assert [found[8 + i] for i in range(8)] == [f"Story {i}\n\nRead more" for i in range(8)]
+    assert [found[16 + i] for i in range(8)] == ["One story"] * 8

@@ -7,9 +7,9 @@ looks and reads the same everywhere is decoration.  Importance is the larger
 of the two normalised entropies.
 
 Elements can also say what they are.  Menus, footers, adverts and the like
-are never main text, however much they vary, and where a page marks its
-article, that is the main text, however often it recurs on the site.  The
-style tree decides about everything else.
+are never main text, however much they vary.  The style tree decides about
+everything else, inside marked articles and beside them.  An article that a
+site shows on many pages counts once there, so it isn't taken for decoration.
 """
 
 from __future__ import annotations
@@ -99,6 +99,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     """``(host, node, importance)`` for pages ``(host, html)``: one row per node of each host's style tree.
 
     Importance runs from 0 (every page the same) to 1 (no two pages alike).
+    Pages that show the same article count as one for the nodes that hold it.
     """
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,17 +108,24 @@ def style_tree(pages: DataFrame) -> DataFrame:
             for host, page in zip(batch["host"], batch["html"], strict=True):
                 layouts: dict[str, int] = {}
                 contents: dict[str, int] = {}
-                for path, _, words in page_blocks(page or ""):
+                article = 0
+                holders: set[str] = set()
+                for path, marked, words in page_blocks(page or ""):
                     own = crc32(words.encode("utf-8", "replace"))
+                    if marked:
+                        article = crc32(own.to_bytes(4), article)
+                        holders.update(_nodes(path))
                     for node in _nodes(path):
                         layouts[node] = crc32(path[len(node) :].encode("utf-8", "replace"), layouts.get(node, 0))
                         contents[node] = crc32(own.to_bytes(4), contents.get(node, 0))
-                rows += [(host, node, layouts[node], contents[node]) for node in layouts]
-            yield pd.DataFrame(rows, columns=["host", "node", "layout", "content"])
+                rows += [(host, node, layouts[node], contents[node], article if node in holders else -1) for node in layouts]
+            yield pd.DataFrame(rows, columns=["host", "node", "layout", "content", "article"])
 
-    seen = pages.select("host", "html").mapInPandas(look, "host string, node string, layout long, content long")
+    seen = pages.select("host", "html").mapInPandas(look, "host string, node string, layout long, content long, article long")
+    seen = seen.groupBy("host", "node", "layout", "content", "article").agg(F.count("*").alias("n"))
+    seen = seen.withColumn("n", F.when(F.col("article") < 0, F.col("n")).otherwise(1))
     views = F.explode(F.array(F.struct(F.lit("layout").alias("kind"), F.col("layout").alias("view")), F.struct(F.lit("content").alias("kind"), F.col("content").alias("view"))))
-    counts = seen.select("host", "node", views.alias("v")).groupBy("host", "node", "v.kind", "v.view").agg(F.count("*").alias("n"))
+    counts = seen.select("host", "node", "n", views.alias("v")).groupBy("host", "node", "v.kind", "v.view").agg(F.sum("n").alias("n"))
     total = F.sum("n")
     entropy = F.log(total) - F.sum(F.col("n") * F.log("n")) / total
     varied = counts.groupBy("host", "node", "kind").agg(F.when(total > 1, entropy / F.log(total)).otherwise(1.0).alias("varied"), total.alias("pages"))
@@ -125,11 +133,8 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str, unimportant: frozenset[str] = frozenset()) -> str:
-    """Blocks of the article, joined by empty lines; without one, all blocks outside unimportant nodes."""
-    blocks = list(page_blocks(page))
-    if any(marked for _, marked, _ in blocks):
-        return "\n\n".join(words for _, marked, words in blocks if marked)
-    return "\n\n".join(words for path, _, words in blocks if unimportant.isdisjoint(_nodes(path)))
+    """All blocks outside unimportant nodes, joined by empty lines."""
+    return "\n\n".join(words for path, _, words in page_blocks(page) if unimportant.isdisjoint(_nodes(path)))
 
 
 def extract_text(pages: DataFrame, unimportant_below: float = 0.2, least_pages: int = 5, most_broadcast: int = 100_000) -> DataFrame:
