@@ -36,14 +36,26 @@ def test_url_rules(spark):
         "http://a.net", "http://notnet/x",
     ]
     rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    found = {r["page_id"]: r for r in judge_urls(rows, jobs.URL_RULES).collect()}
+    none = spark.createDataFrame([], "url string, bad int")
+    found = {r["page_id"]: r for r in judge_urls(rows, jobs.URL_RULES, none).collect()}
     assert [found[i]["rule"] for i in range(9)] == ["net/", "example.net/en/", "example.com/de/", "org/fr/", None, None, None, None, None]
     assert [found[i]["verdict"] for i in range(5)] == ["block", "allow", "block", "allow", "allow"]
     assert (found[0]["host"], found[0]["path"], found[6]["host"], found[7]["path"]) == ("a.net", "/x", "", "")
-    # A host whose pages are nearly all blocked is blocked where no rule speaks.
+    # A host whose pages are nearly all bad is blocked where no rule speaks.
     bad = spark.range(200).select(F.col("id").alias("page_id"), F.when(F.col("id") == 0, "http://bad.net").otherwise("http://bad.net/x").alias("url"))
-    assert judge_urls(bad, jobs.URL_RULES).where("rule is null").first()["verdict"] == "block"
-    assert judge_urls(rows.limit(0), jobs.URL_RULES).count() == 0
+    assert judge_urls(bad, jobs.URL_RULES, bad.select("url", F.lit(1).alias("bad"))).where("rule is null").first()["verdict"] == "block"
+    assert judge_urls(rows.limit(0), jobs.URL_RULES, none).count() == 0
+
+
+def test_labelled_pages_make_a_host_bad(spark, scratch):
+    # Made-up hosts that no rule covers: a third of the pages is labelled, bad on one host and good on the other.
+    page = F.col("id")
+    url = F.concat(F.when(page < 300, "http://bad.org/en/").otherwise("http://good.org/en/"), page, F.lit(".html?page=2"))
+    spark.range(600).select(page.alias("page_id"), url.alias("url")).write.parquet(f"{scratch}/pages.parquet")
+    labels = spark.range(0, 600, 3).select(page.alias("doc_id"), (page >= 150).cast("int").alias("quality"), page.between(150, 299).cast("int").alias("toxic"))
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    verdicts = jobs.judged_urls(spark, scratch).select("host", "verdict").distinct().collect()
+    assert sorted(map(tuple, verdicts)) == [("bad.org", "block"), ("good.org", "allow")]
 
 
 def test_tool_calls(spark):

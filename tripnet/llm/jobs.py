@@ -16,7 +16,7 @@ from tripnet.llm.quality_votes import base_failed, good_probability, text_measur
 from tripnet.llm.sequence_packing import pack_pieces, token_pieces
 from tripnet.llm.source_mixing import mix_sources
 from tripnet.llm.toxicity import fit_toxicity, with_toxicity
-from tripnet.llm.url_reputation import Rule, judge_urls
+from tripnet.llm.url_reputation import Rule, judge_urls, path_of
 from tripnet.llm.vector_search import nearest_vectors
 from tripnet.sources.tables import read_table
 
@@ -61,8 +61,16 @@ def toxicity_scores(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``(page_id, host, path, rule, verdict, bad_rate_low)``: every page address by rule or host reputation."""
-    return judge_urls(read_table(spark, table_dir, "pages"), URL_RULES)
+    """``(page_id, host, path, rule, verdict, bad_rate_low)``: every page address by rule or host reputation.
+
+    An address ends with the number of the document that its page shows; a
+    page is bad if that document is labelled as poor or toxic.
+    """
+    pages, labels = (read_table(spark, table_dir, t) for t in ("pages", "labels"))
+    number = F.regexp_extract(path_of(F.col("url")), r"/(\d{1,18})(?:/|\.html)?$", 1)
+    shown = pages.select("url", F.when(number != "", number).cast("long").alias("doc_id"))
+    bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
+    return judge_urls(pages, URL_RULES, shown.join(labels.select("doc_id", bad.alias("bad")), "doc_id").select("url", "bad"))
 
 
 def voted_quality(spark: SparkSession, table_dir: str) -> DataFrame:

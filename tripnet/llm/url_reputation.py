@@ -3,9 +3,10 @@
 A rule names a host and a path; it fits that host and its subdomains when the
 address's path starts with the rule's, and the longest fitting rule decides.
 Pages that no rule covers are judged by the company they keep: the share of a
-host's pages that rules block is an outcome count, and an empirical-Bayes
-estimate shrinks it towards the rate of its registered domain, which is in
-turn shrunk towards its suffix and the whole collection.  A host is blocked
+host's labelled pages that turned out bad is shrunk by an empirical-Bayes
+estimate towards the rate of its registered domain, which is in turn shrunk
+towards its suffix and the whole collection.  Pages without a label say
+nothing about their host.  A host is blocked
 only when the lower bound of its estimated rate is high, so a host with few
 outcomes is not condemned by one bad page.
 
@@ -61,7 +62,7 @@ def _prior_strength(groups: DataFrame) -> float:
     either all good or all bad make it small.
     """
     rate = F.sum("bad") / F.sum("n")
-    row = groups.agg(
+    row = groups.where("n > 0").agg(
         F.count(F.lit(1)).alias("groups"),
         F.sum("n").alias("n"),
         F.sum(F.col("n") * F.col("n")).alias("squares"),
@@ -78,13 +79,14 @@ def _prior_strength(groups: DataFrame) -> float:
 
 
 def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
-    """``(host, bad_rate, bad_rate_low)`` from ``(host, bad)``, ``bad`` being 0 or 1 per page.
+    """``(host, bad_rate, bad_rate_low)`` from ``(host, bad)``, ``bad`` being 0 or 1 per page, or null if unknown.
 
     ``bad_rate`` is the posterior mean and ``bad_rate_low`` lies
     ``deviations`` posterior standard deviations below it.  The registered
-    domain is the last two labels of the host, the suffix the last one.
+    domain is the last two labels of the host, the suffix the last one.  A
+    host without known outcomes has the rate of its domain.
     """
-    hosts = outcomes.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad"))
+    hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     hosts = cut_lineage(
         hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
     )
@@ -108,9 +110,11 @@ def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], outcomes: DataFrame, block_above: float = 0.5) -> DataFrame:
     """``(page_id, host, path, rule, verdict, bad_rate_low)``, one row per page.
 
+    ``outcomes`` has a row ``(url, bad)`` for each labelled page, ``bad``
+    being 1 for a bad page and 0 for a good one.
     ``verdict`` is the longest fitting rule's; without one it is ``block``
     when the host's ``bad_rate_low`` exceeds ``block_above``, else ``allow``.
     Null and malformed addresses share the empty host and are judged with
@@ -121,8 +125,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5
     ruled = placed.withColumns(
         {"rule": longest_rule(F.col("host"), F.col("path"), rules, "place"), "ruled": longest_rule(F.col("host"), F.col("path"), rules, "verdict")}
     )
-    outcomes = ruled.select("host", F.coalesce(F.col("ruled") == "block", F.lit(False)).cast("int").alias("bad"))
-    reputation = host_reputation(outcomes).select("host", "bad_rate_low")
+    known = outcomes.select(host.alias("host"), F.col("bad").cast("int").alias("bad"))
+    unknown = placed.select("host", F.lit(None).cast("int").alias("bad"))
+    reputation = host_reputation(known.union(unknown)).select("host", "bad_rate_low")
     by_host = F.when(F.col("bad_rate_low") > block_above, "block").otherwise("allow")
     return ruled.join(reputation, "host", "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", by_host).alias("verdict"), "bad_rate_low"
