@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripnet.checkpoints import cut_lineage
 from tripnet.llm.labelled import held_out
+from tripnet.llm.merkle_manifest import folded_root, manifest, row_digest
 from tripnet.llm.near_duplicates import near_duplicates
 from tripnet.llm.page_text import extract_text
 from tripnet.llm.quality_neighbours import neighbour_score
@@ -99,3 +100,24 @@ def packed_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``: where every piece of every document lies."""
     pieces = token_pieces(read_table(spark, table_dir, "documents"), tokenizer_path(), SEQUENCE_LENGTH)
     return pack_pieces(pieces, SEQUENCE_LENGTH)
+
+
+def document_manifest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``(doc_id, leaf, subroot, root, proof_sha256, folded_root, verified)``: a Merkle manifest and a trial of its proofs.
+
+    Half of the documents, drawn by the checksum of their id, are tried with
+    a tampered text that has lost its line feeds.  The others are tried as
+    they are.
+    """
+    documents = read_table(spark, table_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    tried = F.when(tampered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaf, seen = (row_digest(*(F.col(c) for c in columns), text) for text in (F.col("text"), tried))
+    proven = manifest(documents, F.col("source"), ["doc_id"], leaf, doc_id=F.col("doc_id"), seen=seen)
+    beside = F.array_join(F.transform("proof", lambda run: F.concat(run["before"], run["after"])), "")
+    folded = proven.withColumn("folded_root", folded_root(F.col("seen"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
