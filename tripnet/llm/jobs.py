@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripnet.checkpoints import cut_lineage
 from tripnet.llm.labelled import held_out
+from tripnet.llm.lexical_search import search
 from tripnet.llm.merkle_manifest import folded_root, manifest, row_digest
 from tripnet.llm.near_duplicates import near_duplicates
 from tripnet.llm.page_text import extract_text
@@ -121,3 +122,9 @@ def document_manifest(spark: SparkSession, table_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def benchmark_matches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``(item_id, rank, doc_id, score)``: the 20 documents that match each benchmark item best."""
+    documents, benchmark = (read_table(spark, table_dir, t) for t in ("documents", "benchmark"))
+    return search(documents, benchmark)
