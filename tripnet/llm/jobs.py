@@ -17,6 +17,7 @@ from tripnet.llm.quality_neighbours import neighbour_score
 from tripnet.llm.quality_votes import base_failed, good_probability, text_measures, votes
 from tripnet.llm.sequence_packing import pack_pieces, token_pieces
 from tripnet.llm.source_mixing import mix_sources
+from tripnet.llm.token_groups import overlap_components
 from tripnet.llm.toxicity import fit_toxicity, with_toxicity
 from tripnet.llm.url_reputation import Rule, judge_urls, path_of
 from tripnet.llm.vector_search import nearest_vectors
@@ -128,3 +129,8 @@ def benchmark_matches(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(item_id, rank, doc_id, score)``: the 20 documents that match each benchmark item best."""
     documents, benchmark = (read_table(spark, table_dir, t) for t in ("documents", "benchmark"))
     return search(documents, benchmark)
+
+
+def overlap_groups(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)``: every document with those that share nine tenths of its three-word shingles."""
+    return overlap_components(read_table(spark, table_dir, "documents"), width=3, percent=90)

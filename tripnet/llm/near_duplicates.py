@@ -26,86 +26,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripnet.checkpoints import cut_lineage
 from tripnet.llm.components import connected_components
+from tripnet.llm.set_overlap import confirmed, enough, rarest_first, to_centre
+from tripnet.llm.shingles import BASE, scatter, shingle_column, shingle_sets, text_runs
 
 BANDS, ROWS = 24, 4
-SEGMENT = 1 << 19
-
-BASE = 0x9E3779B97F4A7C15
-BASE_INVERSE = pow(BASE, -1, 2**64)
-BYTE_VALUES = np.random.default_rng(0).integers(1, 2**63, 256, dtype="u8")
-
-
-def _scatter(x: np.ndarray) -> np.ndarray:
-    """A one-to-one mix of 64-bit numbers."""
-    for _ in range(2):
-        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.append(np.uint64(1), np.full(max(0, n - 1), base, dtype="u8")))
-
-
-def word_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of every word in a byte string.
-
-    A word's hash is a difference of running sums over its bytes, so all
-    words of a segment are hashed at once.
-    """
-    codes = np.frombuffer(raw, dtype="u1")
-    blank = (codes == 32) | ((codes >= 9) & (codes <= 13))
-    change = np.diff(np.concatenate([[True], blank, [True]]).astype("i1"))
-    starts, ends = np.flatnonzero(change == -1), np.flatnonzero(change == 1)
-    hashes, first = np.empty(len(starts), dtype="u8"), 0
-    longest = min(len(codes), SEGMENT)
-    up, down = _powers(BASE, longest), _powers(BASE_INVERSE, longest)
-    while first < len(starts):
-        last = max(first + 1, int(np.searchsorted(ends, starts[first] + SEGMENT, side="right")))
-        a, b = starts[first], ends[last - 1]
-        if b - a > len(up):
-            up, down = _powers(BASE, b - a), _powers(BASE_INVERSE, b - a)
-        sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(BYTE_VALUES[codes[a:b]] * up[: b - a])])
-        own = slice(first, last)
-        hashes[own] = _scatter((sums[ends[own] - a] - sums[starts[own] - a]) * down[starts[own] - a])
-        first = last
-    return hashes, starts
-
-
-def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each text, with A-Z in lower case.
-
-    A text with fewer than ``width`` words is one shingle; without words the
-    set is empty.
-    """
-    raw = [t.encode("utf-8", "replace").lower() for t in texts]
-    hashes, starts = word_hashes(b" ".join(raw))
-    begin = np.cumsum([0] + [len(r) + 1 for r in raw])
-    bounds = np.searchsorted(starts, begin)
-    joined = hashes[: max(0, len(hashes) - width + 1)]
-    for k in range(1, width):
-        joined = joined * np.uint64(BASE) + hashes[k : len(joined) + k]
-    joined = _scatter(joined)
-    sets = []
-    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-        if b - a >= width:
-            sets.append(np.unique(joined[a : b - width + 1]))
-        else:
-            whole = np.full(min(1, b - a), b - a, dtype="u8")
-            for k in range(a, b):
-                whole = _scatter(whole * np.uint64(BASE) + hashes[k : k + 1])
-            sets.append(whole)
-    return sets
 
 
 def signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
     """Circulant MinHash of non-empty sets, one row per set."""
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
-    places = (_scatter(np.concatenate(sets)) >> np.uint64(32)).astype("u4")
+    places = (scatter(np.concatenate(sets)) >> np.uint64(32)).astype("u4")
     rows = np.empty((coordinates, len(sets)), dtype="u4")
     for shift in range(coordinates):
         x = (places + np.uint32(shift)) * np.uint32(0x85EBCA6B)
@@ -114,19 +49,6 @@ def signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
     return rows.T
 
 
-def _batches(texts: list[str]) -> Iterator[list[str]]:
-    """Runs of texts of about a segment together."""
-    run, size = [], 0
-    for text in texts:
-        run.append(text)
-        size += len(text)
-        if size >= SEGMENT:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
-
-
 def _sketch(texts: list[str], width: int) -> pd.DataFrame:
     """Set size, a 128-bit key of the whole set, and its buckets."""
     sets = shingle_sets(texts, width)
@@ -136,11 +58,11 @@ def _sketch(texts: list[str], width: int) -> pd.DataFrame:
         own = [sets[i] for i in full]
         starts, together = np.cumsum([0] + [len(s) for s in own[:-1]]), np.concatenate(own)
         for k, factor in enumerate((3, 5)):
-            keys[k, full] = np.add.reduceat(_scatter(together * np.uint64(factor)), starts)
+            keys[k, full] = np.add.reduceat(scatter(together * np.uint64(factor)), starts)
         rows = signatures(own, BANDS * ROWS).reshape(len(own), BANDS, ROWS).astype("u8")
         places = np.broadcast_to(np.arange(1, BANDS + 1, dtype="u8"), (len(own), BANDS))
         for k in range(ROWS):
-            places = _scatter(places * np.uint64(BASE) + rows[:, :, k])
+            places = scatter(places * np.uint64(BASE) + rows[:, :, k])
         for i, row in zip(full, places.view("i8"), strict=True):
             buckets[i] = row
     return pd.DataFrame({"n_shingles": [len(s) for s in sets], "key1": keys[0].view("i8"), "key2": keys[1].view("i8"), "buckets": buckets})
@@ -152,7 +74,7 @@ def sketches(documents: DataFrame, width: int) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, done = batch["doc_id"].astype("Int64").reset_index(drop=True), 0
-            for texts in _batches(batch["text"].fillna("").tolist()):
+            for texts in text_runs(batch["text"].fillna("").tolist()):
                 out = _sketch(texts, width)
                 out.insert(0, "doc_id", ids[done : done + len(texts)].to_numpy())
                 done += len(texts)
@@ -161,61 +83,15 @@ def sketches(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(sketch, "doc_id long, n_shingles long, key1 long, key2 long, buckets array<long>")
 
 
-def _shingles(text: Column, width: int) -> Column:
-    @F.pandas_udf("array<long>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        sets = [s.view("i8") for run in _batches(texts.fillna("").tolist()) for s in shingle_sets(run, width)]
-        return pd.Series(sets, dtype=object)
-
-    return shingles(text)
-
-
-def _enough(shared: Column, a: Column, b: Column, percent: int) -> Column:
-    return 100 * shared >= percent * (a + b - shared)
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets overlap enough."""
-    for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"set_{end}")), end)
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.where(_enough(shared, F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
-
-
-def _to_centre(places: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each bucket's most central document with the others, unless their sizes rule a link out."""
-    weight = places.groupBy("doc_id").agg(F.sum("crowd").alias("weight"))
-    weighed = places.join(weight, "doc_id")
-    centre = F.max(F.struct("weight", -F.col("doc_id"), F.col("n_shingles").alias("n"))).alias("centre")
-    pairs = weighed.join(weighed.groupBy("bucket").agg(centre), "bucket").select(
-        (-F.col("centre")["col2"]).alias("a"), F.col("doc_id").alias("b"), F.col("centre")["n"].alias("n"), "n_shingles"
-    )
-    least, most = F.least("n", "n_shingles"), F.greatest("n", "n_shingles")
-    return pairs.where((F.col("a") != F.col("b")) & _enough(least, least, most, percent)).select("a", "b").distinct()
-
-
 def _across(open_documents: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents ``(doc_id, component)`` in different components that can overlap enough, by the prefix principle."""
-    spread = open_documents.join(sets, "doc_id").select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    shared = spread.groupBy("shingle").agg(F.count("*").alias("found"), F.min("component").alias("low"), F.max("component").alias("high"))
-    found = spread.join(shared.where("low != high").select("shingle", "found"), "shingle")
-    own = Window.partitionBy("doc_id")
-    needed = F.ceil(F.col("n") * percent / 100)
-    rarest = (
-        found.withColumn("common", F.count("*").over(own))
-        .where(F.col("common") >= needed)
-        .withColumn("place", F.row_number().over(own.orderBy("found", "shingle")))
-        .where(F.col("place") <= F.col("common") - needed + 1)
-    )
-    # What can still match from a shingle on, itself included.
-    left = F.col("common") - F.col("place") + 1
-    rarest = cut_lineage(rarest.select("shingle", "doc_id", "component", "n", left.alias("left")))
-    other = rarest.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n", "left")))
-    can_match = _enough(F.least("left", "left_b"), F.col("n"), F.col("n_b"), percent)
+    rarest = cut_lineage(rarest_first(open_documents, sets, percent))
+    smaller = rarest.where("indexed").select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n", "left")))
+    can_match = enough(F.least("left", "left_b"), F.col("n"), F.col("n_b"), percent)
     return (
-        rarest.join(other, "shingle")
-        .where((F.col("component") < F.col("component_b")) & can_match)
-        .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
+        rarest.join(smaller, "shingle")
+        .where((F.col("component") != F.col("component_b")) & (F.col("n_b") <= F.col("n")) & can_match)
+        .select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b"))
         .distinct()
     )
 
@@ -238,14 +114,14 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     crowds = places.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     places = cut_lineage(places.join(crowds.where("low < high").select("bucket", "crowd"), "bucket").distinct())
     texts = documents.select("doc_id", "text").join(places.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = cut_lineage(texts.select("doc_id", _shingles(F.col("text"), width).alias("shingles")).dropDuplicates(["doc_id"]))
+    sets = cut_lineage(texts.select("doc_id", shingle_column(F.col("text"), width).alias("shingles")).dropDuplicates(["doc_id"]))
 
-    links = cut_lineage(_confirmed(_to_centre(places, percent), sets, percent))
+    links = cut_lineage(confirmed(to_centre(places, percent), sets, percent))
     parts = connected_components(links).select(F.col("node").alias("doc_id"), "component")
     placed = places.join(parts, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     still_open = cut_lineage(placed.join(mixed.select("bucket"), "bucket", "left_semi").select("doc_id", "component").distinct())
-    more = _confirmed(_across(still_open, sets, percent), sets, percent)
+    more = confirmed(_across(still_open, sets, percent), sets, percent)
     parts = connected_components(links.union(more)).select(F.col("node").alias("first_id"), "component")
 
     classes = classes.join(parts, "first_id", "left").select("key1", "key2", F.coalesce("component", "first_id").alias("_component"))
