@@ -45,3 +45,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the checkpoint folder and return the reloaded frame."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_round(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the checkpoint folder and read back.
+
+    A checkpointed frame keeps what the optimizer has inferred about its
+    columns.  Over dozens of rounds of joins that grows without bound, and
+    planning takes ever longer; a table starts afresh.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripnet.checkpoints import new_output_dir
-from tripnet.operators import fleet
+from tripnet.operators import communities, fleet, forecast, relocations, repair, stock
 from tripnet.operators import graph as G
 from tripnet.operators import trips as T
 from tripnet.operators.pagerank import pagerank
@@ -50,13 +50,26 @@ def readable_trips(spark: SparkSession, table_dir: str) -> DataFrame:
     return cast_station_ids(spark, table_dir, "drop")
 
 
-def quarantine_bad_station_ids(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Trips with an unreadable station id, verbatim, with the failing side.
+def quarantine_bad_station_ids(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set trips with an unreadable station id aside, verbatim, with the failing side.
 
-    ``operators.trips.quarantine_bad_trips`` writes them to a table of their
-    own and passes the other trips on.
+    Writes them to ``out_dir/quarantine`` and the other trips, with integer
+    ids, to ``out_dir/trips``, and returns the former.  Without ``out_dir``
+    that is a new folder under the checkpoint folder.
     """
-    return T.quarantined_trips(trip_rows(spark, table_dir))
+    out_dir = _export_dir(spark, out_dir, "quarantine")
+    T.quarantine_bad_trips(trip_rows(spark, table_dir), f"{out_dir}/quarantine").write.parquet(f"{out_dir}/trips")
+    return spark.read.parquet(f"{out_dir}/quarantine")
+
+
+def repair_station_ids(spark: SparkSession, table_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every trip, with unreadable station ids looked up by station name in the published list.
+
+    Trips that still miss an id are also written to ``out_dir``, as they came.
+    """
+    trips, stations = trip_rows(spark, table_dir), published_stations(spark, table_dir)
+    repair.set_incomplete_aside(trips, stations, _export_dir(spark, out_dir, "incomplete-trips"))
+    return repair.repair_station_ids(trips, stations)
 
 
 def sample_trips(spark: SparkSession, table_dir: str, fraction: float = 0.1, seed: int | None = None) -> DataFrame:
@@ -251,3 +264,26 @@ def route_trip_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 def station_daily_flows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Departures, arrivals and net arrivals per station and day."""
     return G.station_daily_flows(_good(spark, table_dir))
+
+
+# Fleet and station planning ------------------------------------------------------
+
+
+def daily_stock_needs(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Bikes and free docks that each station needs in the morning, so that nobody is turned away that day."""
+    return stock.daily_stock_needs(trip_rows(spark, table_dir))
+
+
+def bike_relocations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Between which stations bikes were moved without a ride, and how often."""
+    return relocations.bike_relocations(trip_rows(spark, table_dir))
+
+
+def station_communities(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of stations that exchange more trips than their traffic alone would explain."""
+    return communities.station_communities(route_trip_counts(spark, table_dir))
+
+
+def station_demand_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hourly departures per station in the last seven days, as forecast from the days before and as they were."""
+    return forecast.station_demand_forecast(trip_rows(spark, table_dir))

@@ -257,6 +257,52 @@ EXPORT_CUBED_RATIOS_SQL = (
     )
 )
 
+_UNIQUE_NAMES = """
+SELECT trim(station_name) AS name, min(station_id) AS id FROM station_records
+WHERE station_name IS NOT NULL GROUP BY trim(station_name) HAVING count(DISTINCT station_id) = 1"""
+
+
+def _id_source(end: str) -> str:
+    return (
+        f"CASE WHEN {_id_value(f'{end}_station_id')} IS NOT NULL THEN 'given' "
+        f"WHEN {end}_names.id IS NOT NULL THEN 'repaired' ELSE 'missing' END AS {end}_id_source"
+    )
+
+
+REPAIR_STATION_IDS_SQL = f"""
+SELECT t.* REPLACE (coalesce({_id_value('start_station_id')}, start_names.id) AS start_station_id,
+                    coalesce({_id_value('end_station_id')}, end_names.id) AS end_station_id),
+       {_id_source('start')}, {_id_source('end')}
+FROM trip_rows t
+LEFT JOIN ({_UNIQUE_NAMES}) start_names ON start_names.name = trim(start_station_name)
+LEFT JOIN ({_UNIQUE_NAMES}) end_names ON end_names.name = trim(end_station_name)"""
+
+DAILY_STOCK_NEEDS_SQL = f"""
+WITH trips AS (SELECT DISTINCT * FROM trip_rows), changes AS (
+  SELECT {_id_value('start_station_id')} AS station_id, start_time AS time, -1 AS n FROM trips
+  UNION ALL
+  SELECT {_id_value('end_station_id')}, end_time, 1 FROM trips
+), balances AS (
+  -- RANGE takes simultaneous changes together.
+  SELECT station_id, substr(time, 1, 10) AS day,
+         sum(n) OVER (PARTITION BY station_id, substr(time, 1, 10) ORDER BY time RANGE UNBOUNDED PRECEDING) AS balance
+  FROM changes WHERE station_id IS NOT NULL AND time IS NOT NULL
+)
+SELECT station_id, day, CAST(greatest(0, -min(balance)) AS BIGINT) AS bikes_needed,
+       CAST(greatest(0, max(balance)) AS BIGINT) AS docks_needed
+FROM balances GROUP BY station_id, day"""
+
+BIKE_RELOCATIONS_SQL = f"""
+WITH rides AS (
+  SELECT DISTINCT bike_id, start_time, end_time, {_id_value('start_station_id')} AS src, {_id_value('end_station_id')} AS dst
+  FROM trip_rows WHERE bike_id IS NOT NULL
+), pairs AS (
+  SELECT src, start_time, lag(dst) OVER own AS from_station, lag(end_time) OVER own AS docked
+  FROM rides WINDOW own AS (PARTITION BY bike_id ORDER BY start_time, end_time, src NULLS LAST, dst NULLS LAST)
+)
+SELECT from_station, src AS to_station, count(*) AS n_moves
+FROM pairs WHERE from_station != src AND start_time >= docked GROUP BY from_station, src"""
+
 # Job name -> reference SQL, for the jobs of ``tripnet.plans.jobs``.
 REFERENCE_SQL = {
     "trip_count": TRIP_COUNT_SQL,
@@ -289,4 +335,7 @@ REFERENCE_SQL = {
     "export_cubed_ratios": EXPORT_CUBED_RATIOS_SQL,
     "route_trip_counts": ROUTE_TRIP_COUNTS_SQL,
     "station_daily_flows": STATION_DAILY_FLOWS_SQL,
+    "repair_station_ids": REPAIR_STATION_IDS_SQL,
+    "daily_stock_needs": DAILY_STOCK_NEEDS_SQL,
+    "bike_relocations": BIKE_RELOCATIONS_SQL,
 }

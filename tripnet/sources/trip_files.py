@@ -29,6 +29,9 @@ TRIP_CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# A single line of a trip file.
+LINE_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "", "mode": "PERMISSIVE"}
+
 
 def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A directory of headered trip CSV files, or one file of any suffix.
@@ -99,6 +102,5 @@ def parse_trip_lines(
         headers = F.broadcast(headers)
     text = lines.select(F.col(value_column).alias("_line"))
     data = text.where(F.col("_line") != "").join(headers, F.col("_line") == F.col("_header"), "left_anti")
-    options = {"quote": '"', "escape": '"', "nullValue": "", "mode": "PERMISSIVE"}
-    parsed = data.select(F.from_csv(F.col("_line"), trip_schema_ddl(TRIP_FIELDS), options).alias("_t"))
+    parsed = data.select(F.from_csv(F.col("_line"), trip_schema_ddl(TRIP_FIELDS), LINE_OPTIONS).alias("_t"))
     return parsed.select(*[F.col(f"_t.{name}").alias(name) for name in TRIP_FIELDS])
