@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripnet.checkpoints import new_output_dir
+from tripnet.checkpoints import new_output_dir, store_round
 from tripnet.llm.jobs import SEQUENCE_LENGTH, TOXIC_FROM, tokenizer_path
 from tripnet.llm.near_duplicates import near_duplicates
 from tripnet.llm.quality_votes import base_failed, good_probability, text_measures, votes
@@ -30,7 +30,7 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, table_dir: str) -> Dat
 def drop_poor(spark: SparkSession, documents: DataFrame, table_dir: str) -> DataFrame:
     """Documents that voting rules find good; texts under 50 words always go, as do null ones."""
     measured = documents.select(F.struct("*").alias("row"), *(c.alias(n) for n, c in text_measures(F.col("text")).items()))
-    cast = measured.withColumn("votes", votes())
+    cast = store_round(measured.withColumn("votes", votes()), "voted-documents")
     return cast.where(~base_failed() & (good_probability(cast) >= 0.5)).select("row.*")
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+import time
 import zlib
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripnet.llm.jobs import tokenizer_path
 from tripnet.llm.near_duplicates import near_duplicates
-from tripnet.llm.page_text import extract_text, main_text
+from tripnet.llm.page_text import extract_text, main_text, page_nodes
 from tripnet.llm.quality_votes import fit_votes, text_measures
 from tripnet.llm.sequence_packing import pack_pieces, text_encoder, token_pieces
 from tripnet.llm.source_mixing import mix_sources, source_targets
@@ -144,3 +146,41 @@ def test_style_tree_judges_articles_and_what_is_beside_them(spark):
     assert [found[i] for i in range(8)] == [f"Story {i}" for i in range(8)]
     assert [found[8 + i] for i in range(8)] == [f"Story {i}\n\nRead more" for i in range(8)]
     assert [found[16 + i] for i in range(8)] == ["One story"] * 8
+
+
+def test_headings_that_a_site_repeats_stay_in_its_articles(spark):
+    # Made-up sites whose articles have the same headings and answers, with and without marked articles.
+    marked = "<article><h1>Title {0}</h1><h2>Summary</h2><p>Story {0}<ul><li>Yes</ul></article>"
+    plain = "<div class=top>Site</div><div class=text><h1>Title {0}</h1><h2>Summary</h2><p>Story {0}<ul><li>Yes</ul></div>"
+    pages = [(8 * k + i, f"http://{k}.example/x", page.format(i)) for k, page in enumerate([marked, plain]) for i in range(8)]
+    found = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {8 * k + i: f"Title {i}\n\nSummary\n\nStory {i}\n\nYes" for k in range(2) for i in range(8)}
+
+
+@pytest.mark.parametrize("page", ["<a x " * 200_000, "<div>x" * 100_000, '<p "x ' * 200_000 + ">", "<div>" * 100_000 + "</p>" * 100_000])
+def test_broken_pages_take_seconds(page):
+    start = time.perf_counter()
+    main_text(page)
+    page_nodes(page)
+    assert time.perf_counter() - start < 30
+
+
+def test_no_pages_and_repeated_rows(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/", "<p>Text")] * 2, "page_id long, url string, html string")
+    assert [r["text"] for r in extract_text(pages).collect()] == ["Text"] * 2
+    assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_one_weak_vote_does_not_condemn_a_text():
+    # Made-up counts: one rule finds the bad texts, another errs on a few good ones.
+    patterns = {"ggggggg": 9000, "bgggggg": 700, "ggbgggg": 12}
+    base, weights = fit_votes(patterns)
+
+    def good(pattern):
+        """Bayes' rule with the estimated weights, rule by rule."""
+        odds = math.exp(base)
+        for k, vote in enumerate(pattern):
+            odds *= math.exp(weights[k][vote])
+        return odds / (1 + odds)
+
+    assert good("ggggggg") > 0.9 and good("ggbgggg") > 0.5 and good("bgggggg") < 0.5

@@ -7,16 +7,21 @@ looks and reads the same everywhere is decoration.  Importance is the larger
 of the two normalised entropies.
 
 Elements can also say what they are.  Menus, footers, adverts and the like
-are never main text, however much they vary.  The style tree decides about
-everything else, inside marked articles and beside them.  An article that a
-site shows on many pages counts once there, so it isn't taken for decoration.
+are never main text, however much they vary.  The style tree decides about the
+other containers; inside marked articles only about those whose names hint at
+an aside, such as ``cookie-notice``.  An article that a site shows on many
+pages counts once there, so it isn't taken for decoration.
 """
 
 from __future__ import annotations
 
+import functools
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
+from typing import NamedTuple
 from zlib import crc32
 
 import pandas as pd
@@ -41,58 +46,132 @@ ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus"
     " footer header menu nav navbar navigation newsletter notice popup promo related search share sidebar social sponsored".split()
 )
+# Elements that hold text of their container, such as its headings and lists.
+TEXT = frozenset("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot th thead tr ul".split())
 # Elements that end where the next of their kind begins.
 SELF_ENDING = {"p": frozenset(["p"]), "li": frozenset(["li"]), "td": frozenset(["td", "th"]), "tr": frozenset(["tr", "td", "th"]), "dd": frozenset(["dt", "dd"])}
 
-Block = tuple[str, bool, str]
 
+class Element(NamedTuple):
+    """An open element: what it is in its site's style tree, and what it says about itself."""
 
-def page_blocks(page: str) -> Iterator[Block]:
-    """``(path, marked, text)`` of each block of text outside menus, adverts and the like.
+    node: int
+    marked: bool
+    aside: bool
+    removable: bool
 
-    ``marked`` tells whether it lies in an element marked as article.  White
-    space runs, line breaks included, become one space.
+
+ROOT = Element(0, False, False, False)
+
+
+@functools.lru_cache(maxsize=100_000)
+def _element(parent: Element, tag: str, names: tuple[str, ...]) -> Element:
+    """The element of a tag and its class, id and role names within ``parent``.
+
+    The style tree may remove containers.  Headings, paragraphs and the like
+    without a name of their own stay or go with their container: a site that
+    writes "Summary" above every summary doesn't mean it as decoration.
+    Within articles, a container must also hint at being an aside.
+    """
+    node = int.from_bytes(blake2b(f"{parent.node}/{tag}.{'.'.join(names)}".encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+    marked = parent.marked or tag in MAIN or "main" in names
+    aside = parent.aside or tag in ASIDE or not ASIDE_NAMES.isdisjoint(names)
+    hinted = any(part in ASIDE_NAMES for name in names for part in re.split("[-_]", name))
+    return Element(node, marked, aside, hinted if marked else bool(names) or tag not in TEXT)
+
+
+def _tokens(page: str) -> Iterator[re.Match[str] | str]:
+    """Tags, and the text between them as plain strings."""
+    # After the last ">" no tag can end, so no tag is looked for there.
+    end, last = page.rfind(">") + 1, None
+    for last in TOKEN.finditer(page, 0, end):
+        if last[3] is not None:
+            yield last
+        elif last[0][0] != "<" or last[0] == "<":
+            yield last[0]
+    cut_off = last is not None and last[3] is None and last[0][:1] == "<" and not last[0].endswith(">")
+    if not cut_off:
+        yield page[end:].partition("<!--")[0]
+
+
+def page_events(page: str) -> Iterator[Element | str | None]:
+    """A page as its elements where they open, None where one closes, and its blocks of text.
+
+    White space runs, line breaks included, become one space.
     """
-    open_elements: list[tuple[str, str, bool, bool]] = []  # tag, label, within an article, within an aside
-    text: list[str] = []
+    tags, open_elements, text = [], [ROOT], []
+    counts: Counter[str] = Counter()
 
-    def block() -> Iterator[Block]:
+    def block() -> Iterator[str]:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        _, _, marked, aside = open_elements[-1] if open_elements else ("", "", False, False)
-        if words and not aside:
-            yield "/".join(label for _, label, _, _ in open_elements), marked, words
-
-    for token in TOKEN.finditer(page):
-        closing, tag, attributes = token[2], token[3], token[4]
-        if tag is None:
-            if token[0][0] != "<" or token[0] == "<":
-                text.append(token[0])
+        if words:
+            yield words
+
+    def close() -> None:
+        counts[tags.pop()] -= 1
+        open_elements.pop()
+
+    for token in _tokens(page):
+        if isinstance(token, str):
+            text.append(token)
             continue
-        tag = tag.lower()
-        if tag in INLINE or tag in VOID:
-            if tag not in INLINE:
-                text.append(" ")
+        closing, tag, attributes = token[2], token[3].lower(), token[4]
+        if tag in INLINE:
+            continue
+        if tag in VOID:
+            text.append(" ")
             continue
         yield from block()
         if closing:
-            for depth in range(len(open_elements) - 1, -1, -1):
-                if open_elements[depth][0] == tag:
-                    del open_elements[depth:]
+            while counts[tag]:
+                last = tags[-1]
+                close()
+                yield None
+                if last == tag:
                     break
             continue
-        if open_elements and open_elements[-1][0] in SELF_ENDING.get(tag, SELF_ENDING["p"]):
-            open_elements.pop()
+        if tags and tags[-1] in SELF_ENDING.get(tag, SELF_ENDING["p"]):
+            close()
+            yield None
         names = sorted({n for found in NAMES.findall(attributes) for n in "".join(found).lower().split()}) if attributes else []
-        _, _, marked, aside = open_elements[-1] if open_elements else ("", "", False, False)
-        aside = aside or tag in ASIDE or not ASIDE_NAMES.isdisjoint(names)
-        open_elements.append((tag, ".".join([tag, *names]), marked or tag in MAIN or "main" in names, aside))
+        tags.append(tag)
+        counts[tag] += 1
+        open_elements.append(_element(open_elements[-1], tag, tuple(names)))
+        yield open_elements[-1]
     yield from block()
+    yield from [None] * len(tags)
 
 
-def _nodes(path: str) -> Iterator[str]:
-    parts = path.split("/")
-    return ("/".join(parts[:n]) for n in range(1, len(parts) + 1))
+def _checksum(number: int, before: int) -> int:
+    return crc32(number.to_bytes(8, signed=True), before)
+
+
+def page_nodes(page: str) -> list[tuple[int, int, int, int]]:
+    """``(node, layout, content, article)`` of each node that holds text outside asides.
+
+    ``layout`` and ``content`` are checksums of what lies below the node.
+    Nodes that hold marked articles have the checksum of these, others -1.
+    """
+    found: dict[int, list[int]] = {}
+    article = 0
+    # Of each open element: checksums of layout and content, and whether it holds text and article text.
+    open_elements: list[tuple[Element, list[int]]] = [(ROOT, [0, 0, 0, 0])]
+    for event in page_events(page):
+        element, own = open_elements[-1]
+        if isinstance(event, Element):
+            open_elements.append((event, [0, 0, 0, 0]))
+        elif isinstance(event, str):
+            if not element.aside:
+                words = crc32(event.encode("utf-8", "replace"))
+                own[:] = _checksum(0, own[0]), _checksum(words, own[1]), 1, own[3] | element.marked
+                article = _checksum(words, article) if element.marked else article
+        else:
+            open_elements.pop()
+            if own[2]:
+                for total, node in ((found.setdefault(element.node, [0, 0, 0, 0]), 0), (open_elements[-1][1], element.node)):
+                    total[:] = _checksum(own[0], _checksum(node, total[0])), _checksum(own[1], total[1]), 1, total[3] | own[3]
+    return [(node, layout, content, article if holds else -1) for node, (layout, content, _, holds) in found.items()]
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
@@ -104,24 +183,10 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
     def look(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for host, page in zip(batch["host"], batch["html"], strict=True):
-                layouts: dict[str, int] = {}
-                contents: dict[str, int] = {}
-                article = 0
-                holders: set[str] = set()
-                for path, marked, words in page_blocks(page or ""):
-                    own = crc32(words.encode("utf-8", "replace"))
-                    if marked:
-                        article = crc32(own.to_bytes(4), article)
-                        holders.update(_nodes(path))
-                    for node in _nodes(path):
-                        layouts[node] = crc32(path[len(node) :].encode("utf-8", "replace"), layouts.get(node, 0))
-                        contents[node] = crc32(own.to_bytes(4), contents.get(node, 0))
-                rows += [(host, node, layouts[node], contents[node], article if node in holders else -1) for node in layouts]
+            rows = [(host, *node) for host, page in zip(batch["host"], batch["html"], strict=True) for node in page_nodes(page or "")]
             yield pd.DataFrame(rows, columns=["host", "node", "layout", "content", "article"])
 
-    seen = pages.select("host", "html").mapInPandas(look, "host string, node string, layout long, content long, article long")
+    seen = pages.select("host", "html").mapInPandas(look, "host string, node long, layout long, content long, article long")
     seen = seen.groupBy("host", "node", "layout", "content", "article").agg(F.count("*").alias("n"))
     seen = seen.withColumn("n", F.when(F.col("article") < 0, F.col("n")).otherwise(1))
     views = F.explode(F.array(F.struct(F.lit("layout").alias("kind"), F.col("layout").alias("view")), F.struct(F.lit("content").alias("kind"), F.col("content").alias("view"))))
@@ -132,22 +197,38 @@ def style_tree(pages: DataFrame) -> DataFrame:
     return varied.groupBy("host", "node").agg(F.max("varied").alias("importance"), F.max("pages").alias("pages"))
 
 
-def main_text(page: str, unimportant: frozenset[str] = frozenset()) -> str:
-    """All blocks outside unimportant nodes, joined by empty lines."""
-    return "\n\n".join(words for path, _, words in page_blocks(page) if unimportant.isdisjoint(_nodes(path)))
-
-
-def extract_text(pages: DataFrame, unimportant_below: float = 0.2, least_pages: int = 5, most_broadcast: int = 100_000) -> DataFrame:
-    """``(page_id, url, text)``, one row per page.
-
-    Nodes less important than ``unimportant_below`` are removed if at least
-    ``least_pages`` pages of the host have them.  Null and empty pages have an
-    empty text; pages with a null or malformed address form one site.
+def main_text(page: str, unimportant: frozenset[int] = frozenset()) -> str:
+    """All blocks outside asides and unimportant containers, joined by empty lines."""
+    blocks, removed = [], [False]
+    aside = [False]
+    for event in page_events(page):
+        if isinstance(event, Element):
+            removed.append(removed[-1] or (event.removable and event.node in unimportant))
+            aside.append(event.aside)
+        elif isinstance(event, str):
+            if not removed[-1] and not aside[-1]:
+                blocks.append(event)
+        else:
+            removed.pop()
+            aside.pop()
+    return "\n\n".join(blocks)
+
+
+def extract_text(pages: DataFrame, unimportant_below: float = 0.2, doubt: float = 2.0, most_broadcast: int = 1_000_000) -> DataFrame:
+    """``(page_id, url, text)``, one row per page; repeated rows each have theirs.
+
+    Containers less important than ``unimportant_below`` are removed.  A few
+    pages say little about a site, so each importance is drawn towards a half
+    as if ``doubt`` more pages had shown it.  Null and empty pages have an
+    empty text; pages with a null or malformed address form one site.  Up to
+    ``most_broadcast`` unimportant nodes are broadcast, more are joined by
+    host.
     """
     pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    dull = style_tree(pages).where((F.col("importance") < unimportant_below) & (F.col("pages") >= least_pages))
+    importance = (F.col("importance") * F.col("pages") + doubt / 2) / (F.col("pages") + doubt)
+    dull = style_tree(pages).where(importance < unimportant_below)
     dull = cut_lineage(dull.groupBy("host").agg(F.collect_set("node").alias("dull")))
-    if dull.count() <= most_broadcast:
+    if (dull.agg(F.sum(F.size("dull"))).first()[0] or 0) <= most_broadcast:
         dull = F.broadcast(dull)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -149,8 +149,13 @@ def fit_votes(patterns: Mapping[str, int], rounds: int = 50) -> tuple[float, lis
 
 
 def good_probability(cast: DataFrame, column: str = "votes") -> Column:
-    """Posterior probability that a text is good, fitted to all rows of ``cast``."""
-    patterns = {r[column]: r["count"] for r in cast.groupBy(column).count().collect()}
+    """Posterior probability that a text is good, fitted to all rows of ``cast`` that the base rules let pass.
+
+    Texts that fail these are bad in ways of their own, such as repeating
+    themselves throughout.  Learnt from, they would make a few repeated lines
+    in an otherwise sound text look damning.
+    """
+    patterns = {r[column]: r["count"] for r in cast.where(~base_failed()).groupBy(column).count().collect()}
     base, weights = fit_votes(patterns)
     odds = F.lit(base)
     for k, weight in enumerate(weights):
