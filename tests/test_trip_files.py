@@ -53,6 +53,15 @@ def test_read_trips_csv_round_trips_every_value(spark, scratch):
     assert_same_rows(single.collect(), rows[5:])
 
 
+def test_a_blank_line_between_trips_is_a_row_of_nulls(spark, scratch):
+    folder = os.path.join(scratch, "spool")
+    rows = [csv_line(r) for r in EIGHT_TRIPS[:2]]
+    write_file(folder, "one.csv", [HEADER, rows[0], "", "", rows[1], ""])
+    write_file(folder, "two.csv", [HEADER, "", rows[0]], final_newline=False)
+    found = trip_files.read_trips_positional(spark, folder)
+    assert_same_rows(found.collect(), [r[:12] for r in (*EIGHT_TRIPS[:2], EIGHT_TRIPS[0])] + [(None,) * 12] * 3)
+
+
 def test_read_positional_ignores_headers_and_extra_fields(spark, scratch):
     folder = os.path.join(scratch, "spool")
     short = list(EIGHT_TRIPS[0][:9])

@@ -51,15 +51,28 @@ def read_trips_positional(spark: SparkSession, path: str, multi_line: bool = Fal
 
     The first line of every file is skipped as its header.  Fields 0 to 11
     become the twelve trip columns; later fields are ignored and a short line
-    gives nulls for the fields it lacks.  Blank lines are skipped.
+    gives nulls for the fields it lacks.  A blank line between others is the
+    shortest of all and gives a row of nulls, an empty last line none; with ``multi_line``, where lines
+    are not rows, blank ones are skipped.
     """
-    return (
+    trips = (
         spark.read.options(**TRIP_CSV_OPTIONS)
         .option("enforceSchema", "true")
         .option("multiLine", str(multi_line).lower())
         .schema(trip_schema_ddl(TRIP_FIELDS))
         .csv(path)
     )
+    if multi_line:
+        return trips
+    # The CSV reader passes over lines without anything to see.
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file_path"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")).alias("place"),
+    )
+    last = lines.groupBy("file_path").agg(F.max("place").alias("last"))
+    blank = lines.where(F.col("value").rlike(r"\A[\x00-\x20]*\z")).join(last, "file_path").where("value != '' or place != last")
+    first = F.when(F.col("value") != "", F.col("value")).alias(TRIP_FIELDS[0])
+    return trips.union(blank.select(first, *(F.lit(None).cast("string").alias(name) for name in TRIP_FIELDS[1:])))
 
 
 def file_first_lines(spark: SparkSession, *paths: str) -> DataFrame:
