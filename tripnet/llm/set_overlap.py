@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripnet.checkpoints import store_round
+
 
 def enough(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return 100 * shared >= percent * (a + b - shared)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets overlap enough."""
+    """The pairs ``(a, b)`` whose full sets overlap enough.
+
+    The pairs are written first, so that Spark knows their number and only
+    moves sets that are in one.
+    """
+    found = store_round(pairs.select("a", "b"), "pairs")
+    pairs = found
     for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"set_{end}")), end)
+        own = sets.select(F.col("doc_id").alias(end), F.col("shingles").alias(f"set_{end}"))
+        pairs = pairs.join(own.join(found.select(end).distinct(), end, "left_semi"), end)
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return pairs.where(enough(shared, F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
 
