@@ -73,6 +73,16 @@ def test_stock_needs_of_a_busy_station(spark):
     assert_same_rows(daily_stock_needs(trips_frame(spark, rides)).collect(), expected)
 
 
+def test_stock_needs_tell_rows_apart_without_moving_them(spark):
+    """Rows that differ in a missing, empty or shifted value are trips of their own; equal ones are not."""
+    first = ride("2025-04-01 08:00:00", "2025-04-01 08:10:00", "1", "2")
+    others = [first[:4] + names + first[6:] for names in [(None, "1"), ("", "1"), ("-", "1"), ("1", None), ("1:1", ""), ("1", "1:")]]
+    needs = daily_stock_needs(trips_frame(spark, [first, first, *others, others[0]]))
+    assert_same_rows(needs.collect(), [(1, "2025-04-01", 7, 0), (2, "2025-04-01", 0, 7)])
+    grouped = [line for line in needs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert grouped and not any("station_name" in line for line in grouped)
+
+
 def test_repair_looks_up_names_of_one_station_only(spark, scratch):
     stations = spark.createDataFrame(
         [(1, "Alder", None, None), (2, " Birch ", None, None), (2, "Birch Plaza", None, None), (3, "Dock", None, None), (4, "Dock", None, None)],
