@@ -111,3 +111,20 @@ def test_rounds_leave_the_edges_in_place(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "hashpartitioning(src" not in plans[0] and "SortMergeJoin" in plans[0]
     assert_same_rows(found, expected)
+
+
+def test_a_task_sums_one_partition_of_a_round(spark, monkeypatch):
+    """Merging many small partitions would have a task hold a hash table for each of them."""
+    routes = spark.range(400).selectExpr("int(id % 20) as src", "int((id * 7 + id % 20) % 23) as dst").distinct()
+    parts, one_round = [], pagerank_module._next_delta
+
+    def watched(*args):
+        found = one_round(*args)
+        parts.append(("Coalesce" in found._jdf.queryExecution().executedPlan().toString(), found.rdd.getNumPartitions()))
+        return found
+
+    monkeypatch.setattr(pagerank_module, "_next_delta", watched)
+    settings = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    pagerank_module.pagerank(routes, tol=0.1, edges_per_partition=150)
+    assert parts[0] == (False, 3)
+    assert {key: spark.conf.get(key) for key in settings} == settings

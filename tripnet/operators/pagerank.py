@@ -22,8 +22,9 @@ Each round joins the vertices that send (delta above ``tol``) with the edge
 shares and sums what each destination receives.  That aggregation combines
 map-side, so a hub station sends one partial sum per task.  The edge shares
 are hash-partitioned by source and checkpointed once; rounds read them where
-they are and move only deltas, at most one row per vertex.  Rounds run in blocks of
-``rounds_per_checkpoint``: each round's deltas are persisted so the next
+they are and move only deltas, at most one row per vertex.  Rounds of a graph
+in one partition run in blocks of ``rounds_per_checkpoint``, those of larger
+graphs one by one: each round's deltas are persisted so the next
 round reads them instead of recomputing the chain, and at the end of a block
 its deltas are checkpointed together into the shared checkpoint folder.
 That keeps every plan as small as one block and bounds what a lost executor
@@ -78,19 +79,29 @@ def _materialize(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
+def _parts(summed: DataFrame, partitions: int) -> DataFrame:
+    """An aggregate in the graph's number of partitions.
+
+    Its shuffle has that number already.  Merging more, smaller partitions
+    afterwards would have one task hold a hash table for each of them.  A
+    graph of one partition needs no shuffle at all once its frames say so.
+    """
+    return summed.coalesce(1) if partitions == 1 else summed
+
+
 def _next_delta(delta: DataFrame, shares: DataFrame, tol: float, damping: float, partitions: int) -> DataFrame:
     senders = delta.where(F.col("delta") > F.lit(tol))
-    return (
+    received = (
         senders.join(shares, senders["id"] == shares["src"])
         .groupBy(F.col("dst").alias("id"))
         .agg((F.lit(damping) * F.sum(F.col("delta") * F.col("share"))).alias("delta"))
-        .coalesce(partitions)
     )
+    return _parts(received, partitions)
 
 
 def _sum_deltas(frames: list[DataFrame], partitions: int) -> DataFrame:
     union = reduce(DataFrame.unionByName, frames)
-    return _materialize(union.groupBy("id").agg(F.sum("delta").alias("delta")).coalesce(partitions))
+    return _materialize(_parts(union.groupBy("id").agg(F.sum("delta").alias("delta")), partitions))
 
 
 def pagerank(
@@ -109,7 +120,7 @@ def pagerank(
     ``weight`` names a column of positive route weights, such as trip counts.
 
     The edge shares are spread over one partition per ``edges_per_partition``
-    edges, and each round's aggregate is coalesced to the same count, so a
+    edges, and each round's aggregate is shuffled to the same count, so a
     round runs as many tasks as the graph needs: one for a city's few
     thousand routes, hundreds for a continental graph.  (Deltas have at most
     one row per vertex, never more rows than there are edges.)
@@ -120,7 +131,8 @@ def pagerank(
     # Adaptive execution would forget how the written shares are partitioned,
     # so that every round shuffled them again, and would re-plan each of the
     # rounds' short stages.
-    with _session_setting(routes.sparkSession, "spark.sql.adaptive.enabled", "false"):
+    spark = routes.sparkSession
+    with _session_setting(spark, "spark.sql.adaptive.enabled", "false"), _session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
         return _partitioned_ranks(shares, partitions, tol, reset_prob, normalize, max_rounds, rounds_per_checkpoint, fold_every)
 
 
@@ -134,8 +146,15 @@ def _partitioned_ranks(
     rounds_per_checkpoint: int,
     fold_every: int,
 ) -> DataFrame:
-    shares = cut_lineage(shares.repartition(partitions, "src"))
-    vertices = shares.select(F.explode(F.array("src", "dst")).alias("id")).distinct().coalesce(partitions)
+    shares = shares.repartition(partitions, "src")
+    if partitions > 1:
+        # Sorted once, the shares need no sorting in any round.  Spark doesn't
+        # find a persisted round again in a plan that reads partitioned shares
+        # more than once, and would compute every round anew for each later
+        # one, so here each round is checkpointed.
+        shares, rounds_per_checkpoint = shares.sortWithinPartitions("src"), 1
+    shares = cut_lineage(shares)
+    vertices = _parts(shares.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), partitions)
     delta = cut_lineage(vertices.select("id", F.lit(float(reset_prob)).alias("delta")))
     damping = 1.0 - reset_prob
     ranks = _run_rounds(delta, shares, tol, damping, partitions, max_rounds, rounds_per_checkpoint, fold_every)
